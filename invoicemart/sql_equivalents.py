@@ -1,0 +1,102 @@
+"""SQL statements (DuckDB dialect) equivalent to the Spark jobs, for cross-checking.
+
+Each job's statement is a SELECT over the relations it depends on; ``statement(name)``
+inlines those relations as common table expressions, so the result runs against the
+raw tables alone (``invoice_lines``, ``country_regions``, ...). The statements restate
+each job's rules plainly, row by row, with no concern for scale.
+"""
+
+from __future__ import annotations
+
+from invoicemart.functions.text import TOKEN_PATTERN, TRIM_PATTERN
+from invoicemart.operators import cleaning, enrichment, finance, star
+
+
+def exact_average_sql(total: str, count: str) -> str:
+    """total / count rounded to 9 decimals, halves away from zero, in integer arithmetic."""
+    n = f"CAST(({total}) * 1000000000 AS HUGEINT)"
+    k = f"CAST(({count}) AS HUGEINT)"
+    return (
+        f"CASE WHEN {k} = 0 OR ({total}) IS NULL THEN NULL ELSE "
+        f"CAST(sign({n}) * ((2 * abs({n}) + {k}) // (2 * {k})) AS DECIMAL(38, 0)) "
+        f"* CAST(0.000000001 AS DECIMAL(10, 9)) END"
+    )
+
+
+_SUBSTITUTIONS = {
+    "{trim}": TRIM_PATTERN,
+    "{token}": TOKEN_PATTERN,
+}
+
+# name: (SELECT statement, relations it reads besides the raw tables, placeholder values)
+RELATIONS: dict[str, tuple[str, list[str], dict[str, str]]] = {
+    "clean_invoice_lines": (cleaning.CLEAN_INVOICE_LINES_SQL, [], {}),
+    "load_country_regions": (cleaning.LOAD_COUNTRY_REGIONS_SQL, [], {}),
+    "quarantine_invalid_lines": (cleaning.QUARANTINE_INVALID_LINES_SQL, [], {}),
+    "latest_customers": (cleaning.LATEST_CUSTOMERS_SQL, ["clean_invoice_lines"], {}),
+    "product_catalog": (cleaning.PRODUCT_CATALOG_SQL, ["clean_invoice_lines"], {}),
+    "order_items": (enrichment.ORDER_ITEMS_SQL, ["clean_invoice_lines", "product_catalog"], {}),
+    "customer_order_history": (
+        enrichment.CUSTOMER_ORDER_HISTORY_SQL,
+        ["order_items"],
+        {"{avg_order_value}": exact_average_sql("live_revenue", "total_orders")},
+    ),
+    "product_sales_history": (enrichment.PRODUCT_SALES_HISTORY_SQL, ["clean_invoice_lines"], {}),
+    "product_activity": (enrichment.PRODUCT_ACTIVITY_SQL, ["product_catalog", "product_sales_history"], {}),
+    "invoice_sequence": (enrichment.INVOICE_SEQUENCE_SQL, ["order_items"], {}),
+    "customer_dimension": (star.CUSTOMER_DIMENSION_SQL, ["latest_customers", "customer_order_history"], {}),
+    "product_dimension": (star.PRODUCT_DIMENSION_SQL, ["product_activity"], {}),
+    "date_dimension": (star.DATE_DIMENSION_SQL, [], {}),
+    "order_fact": (
+        star.ORDER_FACT_SQL,
+        ["order_items", "customer_dimension", "product_dimension", "invoice_sequence"],
+        {},
+    ),
+    "daily_revenue": (finance.DAILY_REVENUE_SQL, ["order_fact"], {}),
+    "monthly_country_revenue": (
+        finance.MONTHLY_COUNTRY_REVENUE_SQL,
+        ["order_fact"],
+        {"{avg_order_value}": exact_average_sql("revenue_gross", "sale_invoices")},
+    ),
+    "region_monthly_revenue": (finance.REGION_MONTHLY_REVENUE_SQL, ["order_fact"], {}),
+    "revenue_rollup": (finance.REVENUE_ROLLUP_SQL, ["order_fact"], {}),
+    "cancellation_rate_monthly": (finance.CANCELLATION_RATE_MONTHLY_SQL, ["monthly_country_revenue"], {}),
+    "month_over_month_growth": (finance.MONTH_OVER_MONTH_GROWTH_SQL, ["monthly_country_revenue"], {}),
+    "rolling_28_day_revenue": (finance.ROLLING_28_DAY_REVENUE_SQL, ["daily_revenue"], {}),
+    "weekday_revenue": (finance.WEEKDAY_REVENUE_SQL, ["order_fact", "date_dimension"], {}),
+    "price_tier_revenue": (finance.PRICE_TIER_REVENUE_SQL, ["order_fact", "product_dimension"], {}),
+    "new_vs_repeat_revenue": (finance.NEW_VS_REPEAT_REVENUE_SQL, ["order_fact"], {}),
+    "revenue_reconciliation": (
+        finance.REVENUE_RECONCILIATION_SQL,
+        ["order_fact", "daily_revenue", "monthly_country_revenue"],
+        {},
+    ),
+}
+
+
+def _body(name: str) -> str:
+    sql, _, subs = RELATIONS[name]
+    for key, value in {**_SUBSTITUTIONS, **subs}.items():
+        sql = sql.replace(key, value)
+    return sql.strip()
+
+
+def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
+    for dep in RELATIONS[name][1]:
+        if dep not in seen:
+            _ordered_dependencies(dep, seen)
+            seen.append(dep)
+    return seen
+
+
+def statement(name: str) -> str:
+    """The complete statement for ``name`` over the raw tables."""
+    deps = _ordered_dependencies(name, [])
+    if not deps:
+        return _body(name)
+    ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n) AS result"
+
+
+def statements() -> dict[str, str]:
+    return {name: statement(name) for name in RELATIONS}
