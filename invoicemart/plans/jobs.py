@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemart.operators import cleaning, finance
+from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, quality
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.session import apply_job_settings
 from invoicemart.sources import files
@@ -137,3 +137,170 @@ def new_vs_repeat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir, with_regions=True)
     return finance.revenue_reconciliation(p.fact, p.daily, p.monthly)
+
+
+# Customer, product and invoice analytics
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir, with_regions=True)
+    return analytics.top_customers(p.order_history, p.customer_dim)
+
+
+def customer_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_tier_summary(pipeline(spark, data_dir, with_regions=True).customer_dim)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir)
+    return analytics.customer_cohorts(p.order_history, p.fact)
+
+
+def multi_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.multi_country_customers(pipeline(spark, data_dir).clean_lines)
+
+
+def order_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.order_gap_stats(pipeline(spark, data_dir).sequence)
+
+
+def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir)
+    return analytics.top_products_monthly(p.fact, p.product_dim)
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_returns(pipeline(spark, data_dir).fact)
+
+
+def sku_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sku_price_points(pipeline(spark, data_dir).clean_lines)
+
+
+def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.description_variants(pipeline(spark, data_dir).clean_lines)
+
+
+def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.invoice_summary(pipeline(spark, data_dir).fact)
+
+
+# Approximate statistics
+
+
+def customer_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.customer_revenue_percentiles(pipeline(spark, data_dir).order_history)
+
+
+def unit_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.unit_price_percentiles(pipeline(spark, data_dir).catalog)
+
+
+def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_customers(pipeline(spark, data_dir).fact)
+
+
+def approx_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_skus(pipeline(spark, data_dir).fact)
+
+
+def invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.invoice_value_quantiles(analytics.invoice_summary(pipeline(spark, data_dir).fact))
+
+
+def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_product_reach(pipeline(spark, data_dir).fact)
+
+
+def customer_tier_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir, with_regions=True)
+    return approx.customer_tier_by_percentile(p.customer_dim, p.order_history)
+
+
+# Data quality
+
+
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = files.read_invoice_lines(spark, files.table_path(data_dir, "invoice_lines"))
+    return cleaning.split_invalid_lines(raw)[1]
+
+
+def country_mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir, with_regions=True)
+    return quality.country_mapping_gaps(p.clean_lines, p.regions)
+
+
+def negative_sale_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_sale_revenue(pipeline(spark, data_dir).fact)
+
+
+def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_key_lines(pipeline(spark, data_dir).clean_lines)
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_order_lines(pipeline(spark, data_dir).fact)
+
+
+def unexpected_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir)
+    return quality.unexpected_category_values(p.clean_lines, p.fact)
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir, with_regions=True)
+    return quality.orphan_fact_keys(p.fact, p.customer_dim, p.product_dim, p.date_dim)
+
+
+# Change histories
+
+
+def _customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_customer_history(spark, files.table_path(data_dir, "customer_history"))
+
+
+def _product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_product_history(spark, files.table_path(data_dir, "product_history"))
+
+
+def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customers_as_of(_customer_history(spark, data_dir))
+
+
+def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_integrity(
+        {
+            "customer_history": (_customer_history(spark, data_dir), "customer_id"),
+            "product_history": (_product_history(spark, data_dir), "stock_code"),
+        }
+    )
+
+
+def fact_with_historic_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fact_with_historic_country(pipeline(spark, data_dir).fact, _customer_history(spark, data_dir))
+
+
+def product_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.product_price_at_sale(pipeline(spark, data_dir).items, _product_history(spark, data_dir))
+
+
+# Arrivals
+
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    raw = files.read_invoice_arrivals(spark, files.table_path(data_dir, "invoice_arrivals"))
+    return arrivals.accepted_arrivals(raw)
+
+
+def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.late_arrival_lines(_accepted(spark, data_dir))
+
+
+def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.arrival_lag_percentiles(_accepted(spark, data_dir))
+
+
+def arrival_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return arrivals.arrival_batch_audit(files.read_invoice_arrivals(spark, files.table_path(data_dir, "invoice_arrivals")))
