@@ -193,3 +193,68 @@ def run_data_tests(relations: dict[str, DataFrame]) -> DataFrame:
     parts.append(_result("order_fact", "no_negative_sale_revenue", "line_revenue", negative))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+# Equivalent SQL (DuckDB dialect), used to cross-check the Spark jobs in another engine.
+COUNTRY_MAPPING_GAPS_SQL = """
+SELECT l.country, count(*) AS line_count, count(DISTINCT l.customer_id) AS customer_count,
+    min(l.invoice_at) AS first_seen, max(l.invoice_at) AS last_seen
+FROM clean_invoice_lines l
+WHERE NOT EXISTS (SELECT 1 FROM country_regions r WHERE r.country = l.country)
+GROUP BY l.country
+"""
+
+NEGATIVE_SALE_REVENUE_SQL = """
+SELECT order_line_id, invoice_id, stock_code, quantity, unit_price, line_revenue, quantity_type
+FROM order_fact
+WHERE quantity_type = 'sale' AND line_revenue < 0
+"""
+
+NULL_KEY_LINES_SQL = """
+SELECT 'invoice_id' AS column_name, invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
+FROM clean_invoice_lines WHERE invoice_id IS NULL
+UNION ALL
+SELECT 'stock_code', invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
+FROM clean_invoice_lines WHERE stock_code IS NULL
+UNION ALL
+SELECT 'invoice_at', invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
+FROM clean_invoice_lines WHERE invoice_at IS NULL
+"""
+
+REPEATED_ORDER_LINES_SQL = """
+SELECT order_line_id, count(*) AS occurrences
+FROM order_fact WHERE order_line_id IS NOT NULL
+GROUP BY order_line_id HAVING count(*) > 1
+"""
+
+UNEXPECTED_CATEGORY_VALUES_SQL = """
+SELECT 'clean_invoice_lines' AS relation, 'stock_code_type' AS column_name, stock_code_type AS value,
+    count(*) AS occurrences
+FROM clean_invoice_lines
+WHERE stock_code_type IS NOT NULL AND stock_code_type NOT IN ('product', 'adjustment', 'fee', 'other')
+GROUP BY stock_code_type
+UNION ALL
+SELECT 'order_fact', 'quantity_type', quantity_type, count(*)
+FROM order_fact
+WHERE quantity_type IS NOT NULL AND quantity_type NOT IN ('sale', 'return', 'cancellation')
+GROUP BY quantity_type
+"""
+
+ORPHAN_FACT_KEYS_SQL = """
+SELECT 'customer_id_key' AS key_column, f.customer_id_key AS key_value, count(*) AS orphan_rows
+FROM order_fact f
+WHERE f.customer_id_key IS NOT NULL
+    AND f.customer_id_key NOT IN (SELECT customer_id_key FROM customer_dimension WHERE customer_id_key IS NOT NULL)
+GROUP BY f.customer_id_key
+UNION ALL
+SELECT 'product_id', f.product_id, count(*)
+FROM order_fact f
+WHERE f.product_id IS NOT NULL
+    AND f.product_id NOT IN (SELECT product_id FROM product_dimension WHERE product_id IS NOT NULL)
+GROUP BY f.product_id
+UNION ALL
+SELECT 'date_id', CAST(f.date_id AS VARCHAR), count(*)
+FROM order_fact f
+WHERE f.date_id IS NOT NULL AND f.date_id NOT IN (SELECT date_id FROM date_dimension)
+GROUP BY f.date_id
+"""

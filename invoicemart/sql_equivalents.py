@@ -9,7 +9,7 @@ each job's rules plainly, row by row, with no concern for scale.
 from __future__ import annotations
 
 from invoicemart.functions.text import TOKEN_PATTERN, TRIM_PATTERN
-from invoicemart.operators import cleaning, enrichment, finance, star
+from invoicemart.operators import analytics, arrivals, cleaning, enrichment, finance, history, quality, star
 
 
 def exact_average_sql(total: str, count: str) -> str:
@@ -71,6 +71,37 @@ RELATIONS: dict[str, tuple[str, list[str], dict[str, str]]] = {
         ["order_fact", "daily_revenue", "monthly_country_revenue"],
         {},
     ),
+    "top_customers": (analytics.TOP_CUSTOMERS_SQL, ["customer_order_history", "customer_dimension"], {}),
+    "customer_tier_summary": (analytics.CUSTOMER_TIER_SUMMARY_SQL, ["customer_dimension"], {}),
+    "customer_cohorts": (analytics.CUSTOMER_COHORTS_SQL, ["customer_order_history", "order_fact"], {}),
+    "multi_country_customers": (analytics.MULTI_COUNTRY_CUSTOMERS_SQL, ["clean_invoice_lines"], {}),
+    "order_gap_stats": (analytics.ORDER_GAP_STATS_SQL, ["invoice_sequence"], {}),
+    "top_products_monthly": (analytics.TOP_PRODUCTS_MONTHLY_SQL, ["order_fact", "product_dimension"], {}),
+    "product_returns": (analytics.PRODUCT_RETURNS_SQL, ["order_fact"], {}),
+    "sku_price_points": (analytics.SKU_PRICE_POINTS_SQL, ["clean_invoice_lines"], {}),
+    "description_variants": (analytics.DESCRIPTION_VARIANTS_SQL, ["clean_invoice_lines"], {}),
+    "invoice_summary": (analytics.INVOICE_SUMMARY_SQL, ["order_fact"], {}),
+    "country_mapping_gaps": (quality.COUNTRY_MAPPING_GAPS_SQL, ["clean_invoice_lines"], {}),
+    "negative_sale_revenue": (quality.NEGATIVE_SALE_REVENUE_SQL, ["order_fact"], {}),
+    "null_key_lines": (quality.NULL_KEY_LINES_SQL, ["clean_invoice_lines"], {}),
+    "repeated_order_lines": (quality.REPEATED_ORDER_LINES_SQL, ["order_fact"], {}),
+    "unexpected_category_values": (
+        quality.UNEXPECTED_CATEGORY_VALUES_SQL,
+        ["clean_invoice_lines", "order_fact"],
+        {},
+    ),
+    "orphan_fact_keys": (
+        quality.ORPHAN_FACT_KEYS_SQL,
+        ["order_fact", "customer_dimension", "product_dimension", "date_dimension"],
+        {},
+    ),
+    "customers_as_of": (history.CUSTOMERS_AS_OF_SQL, [], {}),
+    "history_integrity": (history.HISTORY_INTEGRITY_SQL, [], {}),
+    "fact_with_historic_country": (history.FACT_WITH_HISTORIC_COUNTRY_SQL, ["order_fact"], {}),
+    "product_price_at_sale": (history.PRODUCT_PRICE_AT_SALE_SQL, ["order_items"], {}),
+    "accepted_arrivals": (arrivals.ACCEPTED_ARRIVALS_SQL, [], {}),
+    "late_arrival_lines": (arrivals.LATE_ARRIVAL_LINES_SQL, ["accepted_arrivals"], {}),
+    "arrival_batch_audit": (arrivals.ARRIVAL_BATCH_AUDIT_SQL, [], {}),
 }
 
 
