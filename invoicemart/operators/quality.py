@@ -258,3 +258,36 @@ FROM order_fact f
 WHERE f.date_id IS NOT NULL AND f.date_id NOT IN (SELECT date_id FROM date_dimension)
 GROUP BY f.date_id
 """
+
+
+def run_data_tests_sql() -> str:
+    """Equivalent SQL (DuckDB dialect) of ``run_data_tests``, one SELECT per test."""
+    parts = []
+    for name, not_null, unique in NOT_NULL_AND_UNIQUE:
+        for c in not_null:
+            parts.append(
+                f"SELECT '{name}' AS relation, 'not_null' AS check_name, '{c}' AS column_name, "
+                f"count(*) AS failures FROM {name} WHERE {c} IS NULL"
+            )
+        for c in unique:
+            parts.append(
+                f"SELECT '{name}', 'unique', '{c}', count(*) FROM "
+                f"(SELECT {c} FROM {name} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) t"
+            )
+    for name, c, values in ACCEPTED_VALUES:
+        allowed = ", ".join(f"'{v}'" for v in values)
+        parts.append(
+            f"SELECT '{name}', 'accepted_values', '{c}', count(DISTINCT {c}) FROM {name} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN ({allowed})"
+        )
+    for child, c, parent, field in RELATIONSHIPS:
+        parts.append(
+            f"SELECT '{child}', 'relationships', '{c}', count(*) FROM {child} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {field} FROM {parent} WHERE {field} IS NOT NULL)"
+        )
+    parts.append(
+        "SELECT 'order_fact', 'no_negative_sale_revenue', 'line_revenue', count(*) FROM order_fact "
+        "WHERE quantity_type = 'sale' AND line_revenue < 0"
+    )
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT relation, check_name, column_name, failures, failures = 0 AS passed FROM (\n{union}\n) t"

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, quality
+from invoicemart.operators.star import FACT_COLUMNS
+from invoicemart.plans import histories, incremental, refresh, storage
 from invoicemart.plans.marts import MartPipeline
-from invoicemart.session import apply_job_settings
+from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
+from invoicemart.session import apply_job_settings, new_run_dir
 from invoicemart.sources import files
+from invoicemart.streaming import arrivals as streams
 
 
 def pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
@@ -304,3 +308,139 @@ def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_settings(spark)
     return arrivals.arrival_batch_audit(files.read_invoice_arrivals(spark, files.table_path(data_dir, "invoice_arrivals")))
+
+
+def _raw_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_invoice_arrivals(spark, files.table_path(data_dir, "invoice_arrivals"))
+
+
+def accept_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    state = new_run_dir(spark, "arrivals")
+    return incremental.accept_arrival_batches(spark, _raw_arrivals(spark, data_dir), state)
+
+
+# Stored marts and incremental refreshes
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "marts")
+    return refresh.refresh_marts(spark, pipeline(spark, data_dir, with_regions=True), out)
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All data tests; the cleaned lines and the fact feed many tests, so they are checkpointed."""
+    p = pipeline(spark, data_dir, with_regions=True)
+    new_run_dir(spark, "data-tests")
+    clean = p.clean_lines.checkpoint()
+    staged = MartPipeline(spark, p.raw_lines, p.regions)
+    staged.__dict__["clean_lines"] = clean
+    fact = staged.fact.checkpoint()
+    staged.__dict__["fact"] = fact
+    relations = {
+        "clean_invoice_lines": clean,
+        "product_catalog": staged.catalog,
+        "latest_customers": staged.customers,
+        "order_items": staged.items,
+        "customer_order_history": staged.order_history,
+        "product_activity": staged.activity,
+        "order_fact": fact,
+        "customer_dimension": staged.customer_dim,
+        "product_dimension": staged.product_dim,
+        "date_dimension": staged.date_dim,
+        "daily_revenue": staged.daily,
+        "monthly_country_revenue": staged.monthly,
+    }
+    return quality.run_data_tests(relations)
+
+
+def _combined_pipeline(spark: SparkSession, data_dir: str) -> MartPipeline:
+    base = pipeline(spark, data_dir, with_regions=True)
+    accepted = arrivals.accepted_arrivals(_raw_arrivals(spark, data_dir))
+    combined = base.raw_lines.unionByName(incremental.raw_lines_of_arrivals(accepted))
+    return MartPipeline(spark, combined, base.regions)
+
+
+def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = pipeline(spark, data_dir, with_regions=True)
+    state = new_run_dir(spark, "fact-refresh")
+    fact_path = f"{state}/order_fact"
+    incremental.write_fact(p.fact, fact_path)
+    accepted = arrivals.accepted_arrivals(_raw_arrivals(spark, data_dir))
+    return incremental.refresh_fact_months(spark, p.raw_lines, accepted, p.regions, fact_path)
+
+
+def _merge_dimension(spark: SparkSession, data_dir: str, attr: str, key: str) -> DataFrame:
+    base = pipeline(spark, data_dir, with_regions=True)
+    state = new_run_dir(spark, f"{attr}-merge")
+    path = f"{state}/{attr}"
+    initial = getattr(base, attr)
+    storage.write_bucketed(initial, path, key)
+    updated = getattr(_combined_pipeline(spark, data_dir), attr)
+    return incremental.merge_dimension(spark, updated, path, key, initial.schema)
+
+
+def merge_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_dimension(spark, data_dir, "customer_dim", "customer_id")
+
+
+def merge_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_dimension(spark, data_dir, "product_dim", "stock_code")
+
+
+# Change histories stored by runs
+
+
+def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    previous_path = files.table_path(data_dir, "customer_history")
+    previous = files.read_customer_history(spark, previous_path)
+    new = history.snapshot_customers(previous, pipeline(spark, data_dir).customers)
+    out = f"{new_run_dir(spark, 'customer-history')}/history"
+    return histories.write_snapshot(spark, new, previous_path, out, CUSTOMER_HISTORY_SCHEMA)
+
+
+def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    previous_path = files.table_path(data_dir, "product_history")
+    previous = files.read_product_history(spark, previous_path)
+    new = history.snapshot_products(previous, pipeline(spark, data_dir).catalog)
+    out = f"{new_run_dir(spark, 'product-history')}/history"
+    return histories.write_snapshot(spark, new, previous_path, out, PRODUCT_HISTORY_SCHEMA)
+
+
+def replay_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "customer-replay")
+    return histories.replay_customer_history(spark, pipeline(spark, data_dir).clean_lines, state)
+
+
+def replay_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "product-replay")
+    return histories.replay_product_history(spark, pipeline(spark, data_dir).clean_lines, state)
+
+
+# Streams over arriving batches
+
+
+def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str):
+    apply_job_settings(spark)
+    state = new_run_dir(spark, name)
+    source = files.stream_source(spark, files.table_path(data_dir, "invoice_arrivals"))
+    streams.ArrivalStream(spark, source, state, maintainers).run()
+    return state
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    maintainer = streams.DailyRevenueMaintainer(pipeline(spark, data_dir).catalog)
+    state = _run_stream(spark, data_dir, [maintainer], "stream-daily")
+    return maintainer.result(spark, state)
+
+
+def streaming_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    maintainer = streams.InvoiceTotalsMaintainer()
+    state = _run_stream(spark, data_dir, [maintainer], "stream-invoices")
+    return maintainer.result(spark, state)
+
+
+def streaming_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    maintainer = streams.NewCustomersMaintainer(pipeline(spark, data_dir).raw_lines)
+    state = _run_stream(spark, data_dir, [maintainer], "stream-customers")
+    return maintainer.result(spark, state)

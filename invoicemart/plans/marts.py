@@ -111,3 +111,4 @@ class MartPipeline:
         for attr, view in self.VIEW_NAMES.items():
             getattr(self, attr).createOrReplaceTempView(view)
         return list(self.VIEW_NAMES.values())
+

@@ -29,6 +29,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as it is, a single file as a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    head, last = path[:-1], path[-1]
+    return f"{head}[{last}]"
+
+
 def read_declared(spark: SparkSession, source: str, schema: T.StructType, format: str = "parquet") -> DataFrame:
     """Read ``source`` and return exactly the columns of ``schema``, cast to their types.
 

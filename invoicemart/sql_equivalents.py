@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from invoicemart.functions.text import TOKEN_PATTERN, TRIM_PATTERN
 from invoicemart.operators import analytics, arrivals, cleaning, enrichment, finance, history, quality, star
+from invoicemart.plans import incremental, refresh
+from invoicemart.streaming import arrivals as streams
 
 
 def exact_average_sql(total: str, count: str) -> str:
@@ -105,9 +107,16 @@ RELATIONS: dict[str, tuple[str, list[str], dict[str, str]]] = {
 }
 
 
-def _body(name: str) -> str:
+# Columns of a raw invoice line, in order.
+_LINE_COLUMNS = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
+_COMBINED_LINES = (
+    f"SELECT {_LINE_COLUMNS} FROM invoice_lines UNION ALL SELECT {_LINE_COLUMNS} FROM accepted_arrivals"
+)
+
+
+def _body(name: str, lines: str = "invoice_lines", keep: str = "") -> str:
     sql, _, subs = RELATIONS[name]
-    for key, value in {**_SUBSTITUTIONS, **subs}.items():
+    for key, value in {**_SUBSTITUTIONS, "{lines}": lines, "{keep}": keep, **subs}.items():
         sql = sql.replace(key, value)
     return sql.strip()
 
@@ -120,14 +129,62 @@ def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
+def _chain(targets: list[str], lines: str = "invoice_lines") -> list[str]:
+    """CTEs for ``targets`` and everything they read, in dependency order."""
+    names: list[str] = []
+    for t in targets:
+        _ordered_dependencies(t, names)
+        if t not in names:
+            names.append(t)
+    return [f"{n} AS (\n{_body(n, lines)}\n)" for n in names]
+
+
+def _with(ctes: list[str], final: str) -> str:
+    if not ctes:
+        return final.strip()
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{final.strip()}\n) AS result"
+
+
+def _arrival_ctes(clean: bool = False) -> list[str]:
+    ctes = [f"accepted_arrivals AS (\n{arrivals.ACCEPTED_ARRIVALS_SQL.strip()}\n)"]
+    if clean:
+        body = _body("clean_invoice_lines", lines="accepted_arrivals", keep="batch_id, received_at,")
+        ctes.append(f"clean_arrivals AS (\n{body}\n)")
+    return ctes
+
+
+def _combined(target: str, final: str) -> str:
+    ctes = [*_arrival_ctes(), f"combined_lines AS (\n{_COMBINED_LINES}\n)", *_chain([target], "combined_lines")]
+    return _with(ctes, final)
+
+
+SPECIAL = {
+    "accept_arrival_batches": lambda: _with(_arrival_ctes(clean=True), incremental.ACCEPT_ARRIVAL_BATCHES_SQL),
+    "refresh_fact_months": lambda: _combined("order_fact", incremental.REFRESH_FACT_MONTHS_SQL),
+    "merge_customer_dimension": lambda: _combined("customer_dimension", "SELECT * FROM customer_dimension"),
+    "merge_product_dimension": lambda: _combined("product_dimension", "SELECT * FROM product_dimension"),
+    "snapshot_customers": lambda: _with(_chain(["latest_customers"]), history.SNAPSHOT_CUSTOMERS_SQL),
+    "snapshot_products": lambda: _with(_chain(["product_catalog"]), history.SNAPSHOT_PRODUCTS_SQL),
+    "streaming_daily_revenue": lambda: _with(
+        [*_arrival_ctes(clean=True), *_chain(["product_catalog"])], streams.STREAMING_DAILY_REVENUE_SQL
+    ),
+    "streaming_invoice_totals": lambda: _with(_arrival_ctes(clean=True), streams.STREAMING_INVOICE_TOTALS_SQL),
+    "streaming_new_customers": lambda: _with(_arrival_ctes(), streams.STREAMING_NEW_CUSTOMERS_SQL),
+    "run_data_tests": lambda: _with(
+        _chain([name for name, _, _ in quality.NOT_NULL_AND_UNIQUE]), quality.run_data_tests_sql()
+    ),
+    "refresh_marts": lambda: _with(_chain(refresh.MART_NAMES), refresh.REFRESH_MARTS_SQL),
+}
+
+
 def statement(name: str) -> str:
     """The complete statement for ``name`` over the raw tables."""
+    if name in SPECIAL:
+        return SPECIAL[name]()
     deps = _ordered_dependencies(name, [])
-    if not deps:
-        return _body(name)
-    ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n) AS result"
+    return _with([f"{d} AS (\n{_body(d)}\n)" for d in deps], _body(name))
 
 
 def statements() -> dict[str, str]:
-    return {name: statement(name) for name in RELATIONS}
+    names = [n for n in RELATIONS if n != "accepted_arrivals"] + list(SPECIAL)
+    return {name: statement(name) for name in names}
