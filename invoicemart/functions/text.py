@@ -16,11 +16,21 @@ WHITESPACE_CLASS = (
 WORD_BREAKS = r"[]{}()/|\<>!?@" + '"' + r"^#$&~_,.:;*%+-"
 
 
+# The same Unicode White_Space characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def _class_body(chars: str) -> str:
     return "".join("\\" + c if c in "[]\\^-" else c for c in chars)
 
 
 TRIM_PATTERN = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
+# Any character after which a word starts, except the plain space.
+BREAK_CLASS = f"[{WHITESPACE_CLASS.replace(' ', '')}{_class_body(WORD_BREAKS)}]"
 # A token is either a run of word characters or one single break character.
 TOKEN_PATTERN = (
     f"[^{WHITESPACE_CLASS}{_class_body(WORD_BREAKS)}]+|[{WHITESPACE_CLASS}{_class_body(WORD_BREAKS)}]"
@@ -29,7 +39,7 @@ TOKEN_PATTERN = (
 
 def trim_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs, no-break spaces, ...)."""
-    return F.regexp_replace(col, TRIM_PATTERN, "")
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(col: Column) -> Column:
@@ -38,7 +48,12 @@ def title_case(col: Column) -> Column:
     A word starts at the beginning of the text or after whitespace or a break
     character, so ``T-LIGHT`` gives ``T-Light`` and ``KID'S 50CM`` gives ``Kid's 50cm``.
     NULL stays NULL and the empty string stays empty.
+
+    Spark's ``initcap`` starts words only after a plain space. Text containing other
+    break characters gets a space inserted after each of them, is passed through
+    ``initcap``, and loses exactly those inserted spaces again; text without them goes
+    straight to ``initcap``. Both paths are built-in expressions.
     """
-    tokens = F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
-    capitalised = F.transform(tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))))
-    return F.array_join(capitalised, "")
+    spaced = F.regexp_replace(col, f"({BREAK_CLASS})", "$1 ")
+    restored = F.regexp_replace(F.initcap(spaced), f"({BREAK_CLASS}) ", "$1")
+    return F.when(col.rlike(BREAK_CLASS), restored).otherwise(F.initcap(col))

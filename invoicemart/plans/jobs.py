@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, quality
-from invoicemart.operators.star import FACT_COLUMNS
 from invoicemart.plans import histories, incremental, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
 from invoicemart.session import apply_job_settings, new_run_dir
 from invoicemart.sources import files
 from invoicemart.streaming import arrivals as streams
+from invoicemart.streaming.marts import ContinuousMartsMaintainer
 
 
 def pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
@@ -444,3 +444,11 @@ def streaming_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     maintainer = streams.NewCustomersMaintainer(pipeline(spark, data_dir).raw_lines)
     state = _run_stream(spark, data_dir, [maintainer], "stream-customers")
     return maintainer.result(spark, state)
+
+
+def continuous_marts_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrivals and keep the stored marts current; returns the stored row counts."""
+    p = pipeline(spark, data_dir, with_regions=True)
+    maintainer = ContinuousMartsMaintainer(p.raw_lines, p.regions)
+    state = _run_stream(spark, data_dir, [maintainer], "stream-marts")
+    return maintainer.result(spark, state)

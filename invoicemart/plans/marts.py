@@ -50,7 +50,9 @@ class MartPipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cleaning.product_catalog(self.clean_lines)
+        # The lines carry the cheap folded description for the catalog's filters.
+        lines = cleaning.clean_invoice_lines(self.raw_lines, keep=[cleaning.folded_description()])
+        return cleaning.product_catalog(lines)
 
     @cached_property
     def items(self) -> DataFrame:
