@@ -57,8 +57,9 @@ def replay(
     """Rebuild a history by merging, at each month end, the state of all lines so far.
 
     ``monthly_latest`` holds, per key and month, the latest qualifying line of that month
-    as a struct; it is stored once, so each month's run reads one row per key and month
-    rather than the lines. The state at a cut is the greatest struct over the months
+    as a struct, over all months of the lines; it is stored once, so each month's run
+    reads one row per key and month rather than the lines, and a resumed run (for the
+    same lines) reuses it. The state at a cut is the greatest struct over the months
     before it. Every month's history is written under ``state_dir`` with a completion
     marker, and a rerun resumes after the last completed month.
     """
@@ -86,9 +87,8 @@ def replay(
 
 def replay_customer_history(spark: SparkSession, lines: DataFrame, state_dir: str, **months) -> DataFrame:
     """Customer country history rebuilt with one snapshot per month over the lines so far."""
-    last_cut = month_cuts(months.get("first_month", REPLAY_FIRST_MONTH), months.get("last_month", REPLAY_LAST_MONTH))[-1]
     monthly = (
-        lines.filter(F.col("customer_id").isNotNull() & (F.col("invoice_at") < F.lit(last_cut)))
+        lines.filter(F.col("customer_id").isNotNull() & F.col("invoice_at").isNotNull())
         .groupBy("customer_id", month_start(F.col("invoice_at")).alias("month"))
         .agg(F.max(F.struct("invoice_at", "invoice_id", "country")).alias("latest"))
     )
@@ -106,10 +106,9 @@ def replay_customer_history(spark: SparkSession, lines: DataFrame, state_dir: st
 
 def replay_product_history(spark: SparkSession, lines: DataFrame, state_dir: str, **months) -> DataFrame:
     """Product price and name history rebuilt with one snapshot per month over the lines so far."""
-    last_cut = month_cuts(months.get("first_month", REPLAY_FIRST_MONTH), months.get("last_month", REPLAY_LAST_MONTH))[-1]
     monthly = (
         cleaning.catalog_candidates(lines)
-        .filter(F.col("invoice_at") < F.lit(last_cut))
+        .filter(F.col("invoice_at").isNotNull())
         .groupBy("stock_code", month_start(F.col("invoice_at")).alias("month"))
         .agg(
             F.max(

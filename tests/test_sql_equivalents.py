@@ -1,0 +1,21 @@
+"""Every exactly-defined job against its equivalent SQL statement run in DuckDB."""
+
+import pytest
+
+from invoicemart import sql_equivalents
+from invoicemart.plans import jobs
+from tests.compare import data_dir, duckdb_result, rows_match
+
+NAMES = sorted(sql_equivalents.statements())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(jobs, name)(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    columns, expected = duckdb_result(sql_equivalents.statement(name), path)
+    assert df.columns == list(columns)
+    ok, message = rows_match(got, expected)
+    assert ok, message
