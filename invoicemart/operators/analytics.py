@@ -13,15 +13,12 @@ from invoicemart.schemas import MONEY
 def top_customers(order_history: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest lifetime gross revenue, ties by customer id.
 
-    The rank filter lets Spark keep only the top ``n`` rows of each task before the
-    single final ranking step, so that step sees at most n x tasks rows.
+    ``orderBy().limit(n)`` keeps the top ``n`` rows of each task and merges them, so only
+    those ``n`` rows are numbered, in one small window.
     """
-    order = Window.orderBy(F.col("total_revenue_gross").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
-    ranked = (
-        order_history.select("customer_id", "total_revenue_gross", "total_orders")
-        .withColumn("rank", F.row_number().over(order).cast("long"))
-        .filter(F.col("rank") <= n)
-    )
+    keys = [F.col("total_revenue_gross").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    top = order_history.select("customer_id", "total_revenue_gross", "total_orders").orderBy(*keys).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("long"))
     dim = customers.select("customer_id", "country", "region", "customer_tier")
     return dim.join(F.broadcast(ranked), "customer_id", "right").select(
         "rank", "customer_id", "country", "region", "customer_tier", "total_revenue_gross", "total_orders"
