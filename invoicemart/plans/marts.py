@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import cleaning, enrichment, finance, star
+from invoicemart.session import state_root
 
 
 class MartPipeline:
@@ -26,6 +27,7 @@ class MartPipeline:
         calendar_start: dt.date = star.CALENDAR_START,
         calendar_end: dt.date = star.CALENDAR_END,
         active_days: int = 90,
+        materialize: bool = True,
     ):
         self.spark = spark
         self.raw_lines = raw_lines
@@ -33,6 +35,7 @@ class MartPipeline:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.active_days = active_days
+        self.materialize = materialize
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -50,13 +53,24 @@ class MartPipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        # The lines carry the cheap folded description for the catalog's filters.
-        lines = cleaning.clean_invoice_lines(self.raw_lines, keep=[cleaning.folded_description()])
+        # The lines carry the cheap folded description for the catalog's filters and the
+        # raw one, so only the winning lines' names are cleaned.
+        lines = cleaning.clean_invoice_lines(self.raw_lines, keep=[cleaning.folded_description(), "description"])
         return cleaning.product_catalog(lines)
 
     @cached_property
     def items(self) -> DataFrame:
-        return enrichment.order_items(self.clean_lines, self.catalog)
+        """Order items; with ``materialize`` they are checkpointed once to the shared folder.
+
+        The fact, the sequence and the customer history all read the items, so storing
+        them once replaces several recomputations of the scan, the catalog and the join,
+        and cuts the lineage a lost executor would replay.
+        """
+        items = enrichment.order_items(self.clean_lines, self.catalog)
+        if self.materialize:
+            state_root(self.spark)
+            items = items.checkpoint()
+        return items
 
     @cached_property
     def order_history(self) -> DataFrame:
