@@ -33,7 +33,7 @@ def pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) ->
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
-    p.publish_views()
+    p.publish_views(["clean_lines"])
     return p.clean_lines
 
 
@@ -329,13 +329,12 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All data tests; the cleaned lines and the fact feed many tests, so they are checkpointed."""
+    """All data tests; the cleaned lines and the fact feed many tests, so they are stored once."""
     p = pipeline(spark, data_dir, with_regions=True)
-    new_run_dir(spark, "data-tests")
-    clean = p.clean_lines.checkpoint()
+    clean = storage.stage(p.clean_lines, "data-tests-lines")
     staged = MartPipeline(spark, p.raw_lines, p.regions)
     staged.__dict__["clean_lines"] = clean
-    fact = staged.fact.checkpoint()
+    fact = storage.stage(staged.fact, "data-tests-fact")
     staged.__dict__["fact"] = fact
     relations = {
         "clean_invoice_lines": clean,

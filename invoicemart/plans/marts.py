@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import cleaning, enrichment, finance, star
-from invoicemart.session import state_root
+from invoicemart.plans import storage
 
 
 class MartPipeline:
@@ -60,17 +60,17 @@ class MartPipeline:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Order items; with ``materialize`` they are checkpointed once to the shared folder.
+        return enrichment.order_items(self.clean_lines, self.catalog)
 
-        The fact, the sequence and the customer history all read the items, so storing
-        them once replaces several recomputations of the scan, the catalog and the join,
-        and cuts the lineage a lost executor would replay.
+    @cached_property
+    def shared_items(self) -> DataFrame:
+        """The items as read by the sequence and the fact; stored once with ``materialize``.
+
+        The fact reads the items for its lines, its invoice totals and, through the
+        sequence, several times more; a stored copy replaces those recomputations of the
+        scan, the catalog and the join.
         """
-        items = enrichment.order_items(self.clean_lines, self.catalog)
-        if self.materialize:
-            state_root(self.spark)
-            items = items.checkpoint()
-        return items
+        return storage.stage(self.items, "items") if self.materialize else self.items
 
     @cached_property
     def order_history(self) -> DataFrame:
@@ -86,7 +86,7 @@ class MartPipeline:
 
     @cached_property
     def sequence(self) -> DataFrame:
-        return enrichment.invoice_sequence(self.items)
+        return enrichment.invoice_sequence(self.shared_items)
 
     @cached_property
     def customer_dim(self) -> DataFrame:
@@ -102,7 +102,7 @@ class MartPipeline:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.order_fact(self.items, self.sequence)
+        return star.order_fact(self.shared_items, self.sequence)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -122,9 +122,10 @@ class MartPipeline:
         "activity": "int_products_enriched",
     }
 
-    def publish_views(self) -> list[str]:
-        """Register the cleaned and intermediate relations as temporary views."""
-        for attr, view in self.VIEW_NAMES.items():
-            getattr(self, attr).createOrReplaceTempView(view)
-        return list(self.VIEW_NAMES.values())
+    def publish_views(self, relations: list[str] | None = None) -> list[str]:
+        """Register cleaned and intermediate relations (all by default) as temporary views."""
+        chosen = relations or list(self.VIEW_NAMES)
+        for attr in chosen:
+            getattr(self, attr).createOrReplaceTempView(self.VIEW_NAMES[attr])
+        return [self.VIEW_NAMES[a] for a in chosen]
 

@@ -35,6 +35,20 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder in the shared state root and read it back.
+
+    Used for an intermediate that several later steps read: they scan the stored copy
+    with column pruning and filter pushdown instead of recomputing it, and the lineage a
+    lost executor would replay ends at the stored files.
+    """
+    from invoicemart.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its schema, columns in schema order (partition columns too)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

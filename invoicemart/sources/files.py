@@ -66,13 +66,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A large input already yields many more scan tasks than cores and is returned as it
     is; only a small input stored in a few row groups is redistributed, so its per-row
-    work uses every core.
+    work uses every core. Rows are placed by a hash of all their columns: as
+    deterministic as round-robin placement but without its sort of every row.
     """
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted)
+    return df.repartition(wanted, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def read_invoice_lines(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
