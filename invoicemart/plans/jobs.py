@@ -20,7 +20,7 @@ from invoicemart.streaming import arrivals as streams
 from invoicemart.streaming.marts import ContinuousMartsMaintainer
 
 
-def pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
+def mart_pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
     """The mart pipeline over the raw lines (and the lookup) of ``data_dir``."""
     apply_job_settings(spark)
     raw = files.read_invoice_lines(spark, files.table_path(data_dir, "invoice_lines"))
@@ -32,7 +32,7 @@ def pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) ->
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     p.publish_views(["clean_lines"])
     return p.clean_lines
 
@@ -45,101 +45,101 @@ def load_country_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).customers
+    return mart_pipeline(spark, data_dir).customers
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).catalog
+    return mart_pipeline(spark, data_dir).catalog
 
 
 def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).items
+    return mart_pipeline(spark, data_dir).items
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).order_history
+    return mart_pipeline(spark, data_dir).order_history
 
 
 def product_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).sales_history
+    return mart_pipeline(spark, data_dir).sales_history
 
 
 def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).activity
+    return mart_pipeline(spark, data_dir).activity
 
 
 def invoice_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).sequence
+    return mart_pipeline(spark, data_dir).sequence
 
 
 # Star schema
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir, with_regions=True).customer_dim
+    return mart_pipeline(spark, data_dir, with_regions=True).customer_dim
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).product_dim
+    return mart_pipeline(spark, data_dir).product_dim
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).date_dim
+    return mart_pipeline(spark, data_dir).date_dim
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).fact
+    return mart_pipeline(spark, data_dir).fact
 
 
 # Finance
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).daily
+    return mart_pipeline(spark, data_dir).daily
 
 
 def monthly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir, with_regions=True).monthly
+    return mart_pipeline(spark, data_dir, with_regions=True).monthly
 
 
 def region_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return finance.region_monthly_revenue(p.fact, p.regions)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return finance.revenue_rollup(p.fact, p.regions)
 
 
 def cancellation_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.cancellation_rate_monthly(pipeline(spark, data_dir, with_regions=True).monthly)
+    return finance.cancellation_rate_monthly(mart_pipeline(spark, data_dir, with_regions=True).monthly)
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.month_over_month_growth(pipeline(spark, data_dir, with_regions=True).monthly)
+    return finance.month_over_month_growth(mart_pipeline(spark, data_dir, with_regions=True).monthly)
 
 
 def rolling_28_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.rolling_28_day_revenue(pipeline(spark, data_dir).daily)
+    return finance.rolling_28_day_revenue(mart_pipeline(spark, data_dir).daily)
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     return finance.weekday_revenue(p.fact, p.date_dim)
 
 
 def price_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     return finance.price_tier_revenue(p.fact, p.product_dim)
 
 
 def new_vs_repeat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.new_vs_repeat_revenue(pipeline(spark, data_dir).fact)
+    return finance.new_vs_repeat_revenue(mart_pipeline(spark, data_dir).fact)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return finance.revenue_reconciliation(p.fact, p.daily, p.monthly)
 
 
@@ -147,77 +147,77 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return analytics.top_customers(p.order_history, p.customer_dim)
 
 
 def customer_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.customer_tier_summary(pipeline(spark, data_dir, with_regions=True).customer_dim)
+    return analytics.customer_tier_summary(mart_pipeline(spark, data_dir, with_regions=True).customer_dim)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     return analytics.customer_cohorts(p.order_history, p.fact)
 
 
 def multi_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.multi_country_customers(pipeline(spark, data_dir).clean_lines)
+    return analytics.multi_country_customers(mart_pipeline(spark, data_dir).clean_lines)
 
 
 def order_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.order_gap_stats(pipeline(spark, data_dir).sequence)
+    return analytics.order_gap_stats(mart_pipeline(spark, data_dir).sequence)
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     return analytics.top_products_monthly(p.fact, p.product_dim)
 
 
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.product_returns(pipeline(spark, data_dir).fact)
+    return analytics.product_returns(mart_pipeline(spark, data_dir).fact)
 
 
 def sku_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.sku_price_points(pipeline(spark, data_dir).clean_lines)
+    return analytics.sku_price_points(mart_pipeline(spark, data_dir).clean_lines)
 
 
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.description_variants(pipeline(spark, data_dir).clean_lines)
+    return analytics.description_variants(mart_pipeline(spark, data_dir).clean_lines)
 
 
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.invoice_summary(pipeline(spark, data_dir).fact)
+    return analytics.invoice_summary(mart_pipeline(spark, data_dir).fact)
 
 
 # Approximate statistics
 
 
 def customer_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.customer_revenue_percentiles(pipeline(spark, data_dir).order_history)
+    return approx.customer_revenue_percentiles(mart_pipeline(spark, data_dir).order_history)
 
 
 def unit_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.unit_price_percentiles(pipeline(spark, data_dir).catalog)
+    return approx.unit_price_percentiles(mart_pipeline(spark, data_dir).catalog)
 
 
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_daily_customers(pipeline(spark, data_dir).fact)
+    return approx.approx_daily_customers(mart_pipeline(spark, data_dir).fact)
 
 
 def approx_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_skus(pipeline(spark, data_dir).fact)
+    return approx.approx_top_skus(mart_pipeline(spark, data_dir).fact)
 
 
 def invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.invoice_value_quantiles(analytics.invoice_summary(pipeline(spark, data_dir).fact))
+    return approx.invoice_value_quantiles(analytics.invoice_summary(mart_pipeline(spark, data_dir).fact))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_product_reach(pipeline(spark, data_dir).fact)
+    return approx.approx_product_reach(mart_pipeline(spark, data_dir).fact)
 
 
 def customer_tier_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return approx.customer_tier_by_percentile(p.customer_dim, p.order_history)
 
 
@@ -230,29 +230,29 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return quality.country_mapping_gaps(p.clean_lines, p.regions)
 
 
 def negative_sale_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.negative_sale_revenue(pipeline(spark, data_dir).fact)
+    return quality.negative_sale_revenue(mart_pipeline(spark, data_dir).fact)
 
 
 def null_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_key_lines(pipeline(spark, data_dir).clean_lines)
+    return quality.null_key_lines(mart_pipeline(spark, data_dir).clean_lines)
 
 
 def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.repeated_order_lines(pipeline(spark, data_dir).fact)
+    return quality.repeated_order_lines(mart_pipeline(spark, data_dir).fact)
 
 
 def unexpected_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+    p = mart_pipeline(spark, data_dir)
     return quality.unexpected_category_values(p.clean_lines, p.fact)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     return quality.orphan_fact_keys(p.fact, p.customer_dim, p.product_dim, p.date_dim)
 
 
@@ -281,11 +281,11 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_with_historic_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.fact_with_historic_country(pipeline(spark, data_dir).fact, _customer_history(spark, data_dir))
+    return history.fact_with_historic_country(mart_pipeline(spark, data_dir).fact, _customer_history(spark, data_dir))
 
 
 def product_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.product_price_at_sale(pipeline(spark, data_dir).items, _product_history(spark, data_dir))
+    return history.product_price_at_sale(mart_pipeline(spark, data_dir).items, _product_history(spark, data_dir))
 
 
 # Arrivals
@@ -325,12 +325,12 @@ def accept_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "marts")
-    return refresh.refresh_marts(spark, pipeline(spark, data_dir, with_regions=True), out)
+    return refresh.refresh_marts(spark, mart_pipeline(spark, data_dir, with_regions=True), out)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests; the cleaned lines and the fact feed many tests, so they are stored once."""
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     clean = storage.stage(p.clean_lines, "data-tests-lines")
     staged = MartPipeline(spark, p.raw_lines, p.regions)
     staged.__dict__["clean_lines"] = clean
@@ -354,14 +354,14 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _combined_pipeline(spark: SparkSession, data_dir: str) -> MartPipeline:
-    base = pipeline(spark, data_dir, with_regions=True)
+    base = mart_pipeline(spark, data_dir, with_regions=True)
     accepted = arrivals.accepted_arrivals(_raw_arrivals(spark, data_dir))
     combined = base.raw_lines.unionByName(incremental.raw_lines_of_arrivals(accepted))
     return MartPipeline(spark, combined, base.regions)
 
 
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     state = new_run_dir(spark, "fact-refresh")
     fact_path = f"{state}/order_fact"
     incremental.write_fact(p.fact, fact_path)
@@ -370,7 +370,7 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_dimension(spark: SparkSession, data_dir: str, attr: str, key: str) -> DataFrame:
-    base = pipeline(spark, data_dir, with_regions=True)
+    base = mart_pipeline(spark, data_dir, with_regions=True)
     state = new_run_dir(spark, f"{attr}-merge")
     path = f"{state}/{attr}"
     initial = getattr(base, attr)
@@ -393,7 +393,7 @@ def merge_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "customer_history")
     previous = files.read_customer_history(spark, previous_path)
-    new = history.snapshot_customers(previous, pipeline(spark, data_dir).customers)
+    new = history.snapshot_customers(previous, mart_pipeline(spark, data_dir).customers)
     out = f"{new_run_dir(spark, 'customer-history')}/history"
     return histories.write_snapshot(spark, new, previous_path, out, CUSTOMER_HISTORY_SCHEMA)
 
@@ -401,19 +401,19 @@ def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "product_history")
     previous = files.read_product_history(spark, previous_path)
-    new = history.snapshot_products(previous, pipeline(spark, data_dir).catalog)
+    new = history.snapshot_products(previous, mart_pipeline(spark, data_dir).catalog)
     out = f"{new_run_dir(spark, 'product-history')}/history"
     return histories.write_snapshot(spark, new, previous_path, out, PRODUCT_HISTORY_SCHEMA)
 
 
 def replay_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_dir(spark, "customer-replay")
-    return histories.replay_customer_history(spark, pipeline(spark, data_dir).clean_lines, state)
+    return histories.replay_customer_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
 def replay_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_dir(spark, "product-replay")
-    return histories.replay_product_history(spark, pipeline(spark, data_dir).clean_lines, state)
+    return histories.replay_product_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
 # Streams over arriving batches
@@ -428,7 +428,7 @@ def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str):
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    maintainer = streams.DailyRevenueMaintainer(pipeline(spark, data_dir).catalog)
+    maintainer = streams.DailyRevenueMaintainer(mart_pipeline(spark, data_dir).catalog)
     state = _run_stream(spark, data_dir, [maintainer], "stream-daily")
     return maintainer.result(spark, state)
 
@@ -440,14 +440,14 @@ def streaming_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    maintainer = streams.NewCustomersMaintainer(pipeline(spark, data_dir).raw_lines)
+    maintainer = streams.NewCustomersMaintainer(mart_pipeline(spark, data_dir).raw_lines)
     state = _run_stream(spark, data_dir, [maintainer], "stream-customers")
     return maintainer.result(spark, state)
 
 
 def continuous_marts_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrivals and keep the stored marts current; returns the stored row counts."""
-    p = pipeline(spark, data_dir, with_regions=True)
+    p = mart_pipeline(spark, data_dir, with_regions=True)
     maintainer = ContinuousMartsMaintainer(p.raw_lines, p.regions)
     state = _run_stream(spark, data_dir, [maintainer], "stream-marts")
     return maintainer.result(spark, state)
