@@ -80,7 +80,7 @@ def upsert_by_key(
         cond = F.col(f"u.{c}").eqNullSafe(F.col(f"s.{c}"))
         same = cond if same is None else same & cond
     changed = updates.select(*cols).alias("u").join(stored.alias("s"), same, "left_anti")
-    changed = changed.withColumn(KEY_BUCKET, key_bucket(key, buckets)).checkpoint()
+    changed = stage(changed.withColumn(KEY_BUCKET, key_bucket(key, buckets)), "upsert")
     count = changed.count()
     if count == 0:
         return 0
