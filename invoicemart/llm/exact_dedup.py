@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicemart.llm.storage import read_table, shared_dir
+from invoicemart.llm.storage import read_table, rows_with_keys, shared_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -104,9 +104,11 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    unique = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return unique.dropDuplicates(["doc_id"])
+    kept = exact_duplicates(docs).where("kept").groupBy("doc_id", "digest").agg(F.count("*").alias("rows"))
+    unique = rows_with_keys(docs, {"doc_id": F.col("doc_id"), "digest": sha256(F.coalesce("text", F.lit("")))}, kept)
+    if kept.where("rows > 1").isEmpty():
+        return unique
+    return unique.dropDuplicates(["doc_id", "text"])
 
 
 def exact_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

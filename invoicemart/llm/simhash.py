@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicemart.llm.components import connected_components
-from invoicemart.llm.storage import read_table, stage
+from invoicemart.llm.storage import read_table, rows_with_keys, stage
 
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
@@ -52,14 +52,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (bigint) of each row of ``docs``."""
+    """doc_id, text_key (a hash that tells rows of one doc_id apart) and fingerprint of each row."""
 
     @F.pandas_udf("bigint")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", of_texts("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), of_texts("text").alias("fingerprint"))
 
 
 def close_fingerprints(distinct: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents linked by fingerprints that differ in at most three bits.
 
-    Returns doc_id, fingerprint (bigint) and component_id, the smallest doc_id that links
-    reach, for each row of ``docs``. NULL, empty and blank texts have fingerprint 0 and
+    Returns doc_id, text_key (a hash of the text), fingerprint (bigint) and component_id, the
+    smallest doc_id that links reach, for each row of ``docs``. NULL, empty and blank texts have fingerprint 0 and
     are linked like any other. Other columns are ignored; repeated rows are answered
     each; an empty table gives an empty result.
     """
@@ -102,10 +102,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
     answer = linked.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(answer, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(answer, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with the row of the smallest doc_id of each group, all columns as they were."""
+    kept = near_duplicates(docs, shingle_words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return rows_with_keys(docs, {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")}, kept)
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table, fingerprints as 16 hex digits."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,17 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_with_keys(docs: DataFrame, keys: dict[str, Column], kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``keys`` occur in ``kept``; NULL keys match each other.
+
+    ``keys`` maps each column of ``kept`` to an expression over ``docs``. The columns of
+    ``docs`` may have any names, also those of ``kept``.
+    """
+    packed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), *(
+        expression.alias(f"row_{name}") for name, expression in keys.items()
+    ))
+    same = [F.col(f"row_{name}").eqNullSafe(F.col(f"kept_{name}")) for name in keys]
+    wanted = kept.select(*(F.col(name).alias(f"kept_{name}") for name in keys))
+    return packed.join(wanted, same, "left_semi").select("row.*")
