@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicemart.llm.storage import read_table, rows_with_keys, shared_dir
+from invoicemart.llm.storage import read_table, rows_with_keys, shared_dir, stage
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -86,7 +86,8 @@ def exact_duplicates(
     content = _content(docs, digest)
     delivery = shared_dir(spark, "delivery").rpartition("/")[2]
     content.drop("text").write.parquet(f"{state_dir}/digests/{delivery}")
-    groups = update_registry(spark, state_dir)
+    # Stored, so that the join below can split a digest that very many rows share.
+    groups = stage(update_registry(spark, state_dir), "groups")
     rows = spark.read.schema("doc_id bigint, digest string").parquet(f"{state_dir}/digests/{delivery}")
 
     # Copies meet in their own task first, so a text crosses the network once per task.
