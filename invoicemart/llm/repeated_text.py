@@ -201,7 +201,9 @@ def _repeats(docs: DataFrame) -> DataFrame:
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("differ")
     )
-    met = stage(segments.join(anchors.where("places > 1").drop("places"), "anchor"), "met")
+    # Stored, so that the join can split an anchor that very many places share.
+    known = stage(anchors.where("places > 1").drop("places"), "anchors")
+    met = stage(segments.join(known, "anchor"), "met")
 
     around = met.where("differ").groupBy("anchor", "content")
     distinct = around.agg(F.count("*").alias("places"), F.min(F.struct("doc", "start", "windows")).alias("at"))
