@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from invoicemart.llm.storage import read_table, rows_with_keys, shared_dir, stage
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; without space set aside in advance, which for many small states is most of it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -40,8 +45,9 @@ def update_registry(spark: SparkSession, state_dir: str) -> DataFrame:
     def save(groups: DataFrame, batch: int) -> None:
         groups.write.mode("overwrite").parquet(f"{state_dir}/groups/batch={batch}")
 
-    provider = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             spark.readStream.schema("doc_id bigint, digest string, file string")
@@ -56,10 +62,11 @@ def update_registry(spark: SparkSession, state_dir: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if provider is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, provider)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     schema = "digest string, keep struct<doc_id: bigint, file: string>, group_size bigint, batch int"
     changes = spark.read.schema(schema).option("basePath", f"{state_dir}/groups").parquet(f"{state_dir}/groups")
     newest = F.max(F.struct("batch", "keep", "group_size")).alias("newest")
