@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from invoicemart.llm.storage import read_table
 from invoicemart.llm.text_features import FEATURES, collect_profiles, minimise, ngram_profile, sigmoid
@@ -72,16 +71,16 @@ class LanguageModel:
 def train(examples: DataFrame) -> LanguageModel:
     """Fit the bit classifiers on ``examples`` (doc_id, text, lang).
 
-    Of each language at most ROWS_PER_LANGUAGE texts are used, of all MAX_TRAINING_ROWS,
-    chosen by a hash of their doc_id. Rows without text or language are left out.
+    Of each language about ROWS_PER_LANGUAGE texts are used, of all together at most
+    MAX_TRAINING_ROWS, chosen by a hash of their doc_id. Rows without text or language are left out.
     """
-    order = Window.partitionBy("lang").orderBy("spot", "doc_id")
+    known = examples.where("text is not null and lang is not null").select("doc_id", "lang")
+    share = known.groupBy("lang").agg((F.lit(ROWS_PER_LANGUAGE) / F.count("*")).alias("share"))
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
     ids = (
-        examples.where("text is not null and lang is not null")
-        .select("doc_id", "lang", F.xxhash64("doc_id").alias("spot"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= ROWS_PER_LANGUAGE)
-        .orderBy("place", "lang")
+        known.join(share, "lang")
+        .where(spot < F.col("share") * (1 << 31))
+        .orderBy(spot, "doc_id", "lang")
         .limit(MAX_TRAINING_ROWS)
         .select("doc_id", "lang")
     )
