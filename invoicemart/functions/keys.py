@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,15 @@ def field_text(col: Column, data_type: T.DataType) -> Column:
     timestamps are ``yyyy-MM-dd HH:mm:ss+00`` (values are UTC).
     """
     if isinstance(data_type, T.DecimalType):
-        text = F.regexp_replace(col.cast("string"), r"\.?0+$", "")
-        if data_type.scale == 0:
-            text = col.cast("string")
+        # Built from the digits, as a cast may write small values with an exponent.
+        scale = data_type.scale
+        digits = (F.abs(col) * F.lit(Decimal(10**scale))).cast("decimal(38,0)").cast("string")
+        digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(scale + 1)), F.lit("0"))
+        whole = F.substring(digits, F.lit(1), F.length(digits) - scale)
+        text = F.concat(F.when(col < 0, "-").otherwise(""), whole)
+        if scale:
+            fraction = F.rtrim(F.right(digits, F.lit(scale)), F.lit("0"))
+            text = F.concat(text, F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
     elif isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         text = F.concat(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), F.lit("+00"))
     else:

@@ -28,13 +28,8 @@ def _class_body(chars: str) -> str:
     return "".join("\\" + c if c in "[]\\^-" else c for c in chars)
 
 
-TRIM_PATTERN = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 # Any character after which a word starts, except the plain space.
 BREAK_CLASS = f"[{WHITESPACE_CLASS.replace(' ', '')}{_class_body(WORD_BREAKS)}]"
-# A token is either a run of word characters or one single break character.
-TOKEN_PATTERN = (
-    f"[^{WHITESPACE_CLASS}{_class_body(WORD_BREAKS)}]+|[{WHITESPACE_CLASS}{_class_body(WORD_BREAKS)}]"
-)
 
 
 def trim_unicode(col: Column) -> Column:

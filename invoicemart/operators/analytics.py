@@ -20,7 +20,7 @@ def top_customers(order_history: DataFrame, customers: DataFrame, n: int = 100)
     top = order_history.select("customer_id", "total_revenue_gross", "total_orders").orderBy(*keys).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("long"))
     dim = customers.select("customer_id", "country", "region", "customer_tier")
-    return dim.join(F.broadcast(ranked), "customer_id", "right").select(
+    return dim.join(F.broadcast(ranked), "customer_id").select(
         "rank", "customer_id", "country", "region", "customer_tier", "total_revenue_gross", "total_orders"
     )
 
@@ -93,8 +93,8 @@ def top_products_monthly(fact: DataFrame, products: DataFrame, n: int = 10) -> D
     """The ``n`` products with the highest sale revenue in each month, ties by stock code.
 
     Sale lines are reduced to (month, SKU) first; the per-month rank filter lets Spark
-    keep the top ``n`` per task before the shuffle. The ranked rows, at most n per month,
-    are broadcast to look up names.
+    keep the top ``n`` per task before the shuffle. Every ranked SKU is in the dimension, so
+    an inner join looks up the names and Spark can broadcast the few ranked rows.
     """
     per_sku = (
         fact.filter(is_type("sale"))
@@ -107,7 +107,7 @@ def top_products_monthly(fact: DataFrame, products: DataFrame, n: int = 10) -> D
     w = Window.partitionBy("month").orderBy(F.col("revenue_gross").desc_nulls_last(), F.col("stock_code").asc_nulls_last())
     top = per_sku.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= n)
     names = products.select("stock_code", "product_description")
-    return names.join(F.broadcast(top), "stock_code", "right").select(
+    return names.join(top, "stock_code").select(
         "month", "rank", "stock_code", "product_description", "revenue_gross", "units"
     )
 
@@ -171,127 +171,3 @@ def invoice_summary(fact: DataFrame) -> DataFrame:
         F.sum(F.when(is_type("sale"), F.col("line_revenue")).otherwise(F.lit(0))).cast(MONEY).alias("invoice_total"),
         F.bool_or("is_cancelled").alias("is_cancelled"),
     )
-
-
-# Equivalent SQL (DuckDB dialect), used to cross-check the Spark jobs in another engine.
-TOP_CUSTOMERS_SQL = """
-SELECT r.rank, r.customer_id, d.country, d.region, d.customer_tier, r.total_revenue_gross, r.total_orders
-FROM (
-    SELECT customer_id, total_revenue_gross, total_orders,
-        row_number() OVER (ORDER BY total_revenue_gross DESC NULLS LAST, customer_id ASC NULLS LAST) AS rank
-    FROM customer_order_history
-) r
-LEFT JOIN customer_dimension d ON r.customer_id = d.customer_id
-WHERE r.rank <= 100
-"""
-
-CUSTOMER_TIER_SUMMARY_SQL = """
-SELECT region, customer_tier, count(*) AS customers,
-    CAST(count_if(is_repeat_customer) AS BIGINT) AS repeat_customers,
-    count(first_order_at) AS with_history
-FROM customer_dimension
-GROUP BY region, customer_tier
-"""
-
-CUSTOMER_COHORTS_SQL = """
-WITH cohorts AS (
-    SELECT customer_id, CAST(date_trunc('month', first_order_at) AS DATE) AS cohort_month
-    FROM customer_order_history
-), active AS (
-    SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_at) AS DATE) AS active_month
-    FROM order_fact
-    WHERE quantity_type = 'sale' AND customer_id IS NOT NULL AND invoice_at IS NOT NULL
-), sizes AS (
-    SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
-)
-SELECT c.cohort_month,
-    CAST(date_diff('month', c.cohort_month, a.active_month) AS BIGINT) AS months_since,
-    count(*) AS active_customers,
-    s.cohort_size
-FROM active a JOIN cohorts c ON a.customer_id = c.customer_id
-JOIN sizes s ON c.cohort_month = s.cohort_month
-WHERE c.cohort_month IS NOT NULL
-GROUP BY 1, 2, s.cohort_size
-"""
-
-MULTI_COUNTRY_CUSTOMERS_SQL = """
-SELECT customer_id, CAST(count(DISTINCT country) AS BIGINT) AS country_count,
-    list_sort(list_distinct(list(country))) AS countries,
-    count(*) AS line_count
-FROM clean_invoice_lines
-WHERE customer_id IS NOT NULL
-GROUP BY customer_id
-HAVING count(DISTINCT country) >= 2
-"""
-
-ORDER_GAP_STATS_SQL = """
-SELECT customer_id, count(*) AS gap_count,
-    CAST(median(days_since_previous_order) AS DOUBLE) AS median_gap,
-    max(days_since_previous_order) AS max_gap,
-    avg(days_since_previous_order) AS mean_gap
-FROM invoice_sequence
-WHERE days_since_previous_order IS NOT NULL
-GROUP BY customer_id
-"""
-
-TOP_PRODUCTS_MONTHLY_SQL = """
-WITH per_sku AS (
-    SELECT CAST(date_trunc('month', invoice_at) AS DATE) AS month, stock_code,
-        CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS revenue_gross,
-        CAST(sum(quantity) AS BIGINT) AS units
-    FROM order_fact WHERE quantity_type = 'sale'
-    GROUP BY 1, 2
-), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY month
-        ORDER BY revenue_gross DESC NULLS LAST, stock_code ASC NULLS LAST) AS rank
-    FROM per_sku
-)
-SELECT r.month, r.rank, r.stock_code, p.product_description, r.revenue_gross, r.units
-FROM ranked r LEFT JOIN product_dimension p ON r.stock_code = p.stock_code
-WHERE r.rank <= 10
-"""
-
-PRODUCT_RETURNS_SQL = """
-SELECT stock_code,
-    CAST(count_if(quantity_type = 'return') AS BIGINT) AS return_lines,
-    CAST(-sum(CASE WHEN quantity_type = 'return' THEN quantity END) AS BIGINT) AS returned_units,
-    CAST(coalesce(sum(CASE WHEN quantity_type = 'sale' THEN quantity END), 0) AS BIGINT) AS sold_units,
-    CASE WHEN coalesce(sum(CASE WHEN quantity_type = 'sale' THEN quantity END), 0) <= 0 THEN NULL
-         ELSE CAST(-sum(CASE WHEN quantity_type = 'return' THEN quantity END) AS DOUBLE)
-              / CAST(sum(CASE WHEN quantity_type = 'sale' THEN quantity END) AS DOUBLE) END AS return_ratio
-FROM order_fact
-GROUP BY stock_code
-HAVING count_if(quantity_type = 'return') > 0
-"""
-
-SKU_PRICE_POINTS_SQL = """
-SELECT stock_code, unit_price, min(invoice_at) AS first_seen, max(invoice_at) AS last_seen,
-    count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
-FROM clean_invoice_lines
-WHERE stock_code_type = 'product' AND NOT is_cancelled AND quantity > 0 AND unit_price > 0
-    AND invoice_at IS NOT NULL
-GROUP BY stock_code, unit_price
-"""
-
-DESCRIPTION_VARIANTS_SQL = """
-SELECT stock_code, CAST(count(DISTINCT product_description) AS BIGINT) AS variant_count,
-    list_sort(list_distinct(list(product_description))) AS variants,
-    count(*) AS lines
-FROM clean_invoice_lines
-WHERE stock_code IS NOT NULL AND product_description IS NOT NULL
-GROUP BY stock_code
-HAVING count(DISTINCT product_description) >= 2
-"""
-
-INVOICE_SUMMARY_SQL = """
-SELECT invoice_id, min(invoice_at) AS invoice_at, min(customer_id) AS customer_id,
-    count(DISTINCT customer_id) AS customer_count, min(country) AS country,
-    count(*) AS line_count,
-    CAST(count_if(quantity_type = 'sale') AS BIGINT) AS sale_lines,
-    CAST(count_if(quantity_type = 'return') AS BIGINT) AS return_lines,
-    CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS revenue_net,
-    CAST(sum(CASE WHEN quantity_type = 'sale' THEN line_revenue ELSE 0 END) AS DECIMAL(38, 9)) AS invoice_total,
-    bool_or(is_cancelled) AS is_cancelled
-FROM order_fact
-GROUP BY invoice_id
-"""

@@ -63,8 +63,8 @@ def approx_product_reach(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
     )
 
 
-def approx_top_skus(fact: DataFrame, support: float = 0.01, max_rows: int = 50) -> DataFrame:
-    """Products whose units sold exceed ``support`` of all units sold, at most ``max_rows``.
+def approx_top_skus(fact: DataFrame, support: float = 0.01) -> DataFrame:
+    """Products whose units sold exceed ``support`` of all units sold.
 
     Units are summed per SKU with map-side combining, so the only shuffle carries one
     row per SKU per task; the total is a scalar subquery over those sums. The counts
@@ -76,11 +76,7 @@ def approx_top_skus(fact: DataFrame, support: float = 0.01, max_rows: int = 50)
         .agg(F.sum("quantity").cast("long").alias("est_units"))
     )
     total = per_sku.agg(F.sum("est_units")).scalar()
-    return (
-        per_sku.filter(F.col("est_units") > total * F.lit(support))
-        .orderBy(F.col("est_units").desc(), F.col("stock_code").asc_nulls_last())
-        .limit(max_rows)
-    )
+    return per_sku.filter(F.col("est_units") > total * F.lit(support))
 
 
 def invoice_value_quantiles(invoices: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

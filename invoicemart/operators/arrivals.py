@@ -100,60 +100,3 @@ def arrival_batch_audit(arrivals: DataFrame) -> DataFrame:
         "min_invoice_at",
         "max_invoice_at",
     )
-
-
-# Equivalent SQL (DuckDB dialect), used to cross-check the Spark jobs in another engine.
-ACCEPTED_ARRIVALS_SQL = """
-SELECT a.*
-FROM invoice_arrivals a
-JOIN (SELECT batch_id, min(received_at) AS received_at FROM invoice_arrivals GROUP BY batch_id) f
-    ON a.batch_id = f.batch_id AND a.received_at = f.received_at
-"""
-
-LATE_ARRIVAL_LINES_SQL = """
-SELECT batch_id, received_at, invoice, stock_code, invoice_date,
-    date_diff('day', CAST(invoice_date AS DATE), CAST(received_at AS DATE)) AS days_late
-FROM accepted_arrivals
-WHERE invoice_date IS NOT NULL
-    AND date_diff('day', CAST(invoice_date AS DATE), CAST(received_at AS DATE)) > 7
-"""
-
-ARRIVAL_BATCH_AUDIT_SQL = """
-WITH firsts AS (
-    SELECT batch_id, min(received_at) AS first_received_at FROM invoice_arrivals GROUP BY batch_id
-), counted AS (
-    SELECT a.batch_id, a.received_at, a.invoice, a.stock_code, a.description, a.quantity, a.invoice_date,
-        a.price, a.customer_id, a.country, count(*) AS n
-    FROM invoice_arrivals a
-    GROUP BY ALL
-), deliveries AS (
-    SELECT DISTINCT batch_id, received_at FROM invoice_arrivals
-), mismatched AS (
-    SELECT DISTINCT d.batch_id
-    FROM deliveries d JOIN firsts f ON d.batch_id = f.batch_id
-    WHERE d.received_at <> f.first_received_at AND EXISTS (
-        (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, n
-         FROM counted c WHERE c.batch_id = d.batch_id AND c.received_at = d.received_at
-         EXCEPT
-         SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, n
-         FROM counted c WHERE c.batch_id = d.batch_id AND c.received_at = f.first_received_at)
-        UNION ALL
-        (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, n
-         FROM counted c WHERE c.batch_id = d.batch_id AND c.received_at = f.first_received_at
-         EXCEPT
-         SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, n
-         FROM counted c WHERE c.batch_id = d.batch_id AND c.received_at = d.received_at)
-    )
-)
-SELECT a.batch_id,
-    count(DISTINCT a.received_at) AS deliveries,
-    min(a.received_at) AS first_received_at,
-    max(a.received_at) AS last_received_at,
-    count(*) FILTER (WHERE a.received_at = f.first_received_at) AS first_rows,
-    count(*) AS total_rows,
-    a.batch_id NOT IN (SELECT batch_id FROM mismatched) AS redeliveries_identical,
-    min(a.invoice_date) FILTER (WHERE a.received_at = f.first_received_at) AS min_invoice_at,
-    max(a.invoice_date) FILTER (WHERE a.received_at = f.first_received_at) AS max_invoice_at
-FROM invoice_arrivals a JOIN firsts f ON a.batch_id = f.batch_id
-GROUP BY a.batch_id
-"""

@@ -66,7 +66,7 @@ def monthly_country_revenue(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Revenue and average order value per month and country, with the country's region.
 
     The region depends on the country alone, so the fact is aggregated first and the
-    small, validated lookup is joined to the aggregate by broadcast.
+    lookup is joined to the aggregate.
     """
     agg = fact.groupBy(month_start(F.col("invoice_at")).alias("month"), "country").agg(
         F.count_distinct("invoice_id").cast("long").alias("total_orders"),
@@ -74,7 +74,7 @@ def monthly_country_revenue(fact: DataFrame, regions: DataFrame) -> DataFrame:
         *revenue_measures(),
         F.count_distinct(F.when(is_type("sale"), F.col("invoice_id"))).alias("sale_invoices"),
     )
-    return agg.join(F.broadcast(regions), "country", "left").select(
+    return agg.join(regions, "country", "left").select(
         "month",
         "country",
         "region",
@@ -88,8 +88,8 @@ def monthly_country_revenue(fact: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def with_region(fact: DataFrame, regions: DataFrame) -> DataFrame:
-    """Fact rows with the region of their own country (NULL when unmapped), by broadcast."""
-    return fact.join(F.broadcast(regions), "country", "left")
+    """Fact rows with the region of their own country (NULL when unmapped)."""
+    return fact.join(regions, "country", "left")
 
 
 def region_monthly_revenue(fact: DataFrame, regions: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def revenue_rollup(fact: DataFrame, regions: DataFrame) -> DataFrame:
 def cancellation_rate_monthly(monthly: DataFrame) -> DataFrame:
     """Share of sale revenue cancelled per month and country (NULL when there was no gross)."""
     gross = F.col("revenue_gross")
-    rate = F.when(gross != 0, -F.col("revenue_cancelled").cast("double") / gross.cast("double"))
+    rate = F.when(gross != 0, (-F.col("revenue_cancelled")).cast("double") / gross.cast("double"))
     return monthly.select("month", "country", "revenue_gross", "revenue_cancelled", rate.alias("cancel_rate"))
 
 
@@ -277,143 +277,3 @@ def revenue_reconciliation(fact: DataFrame, daily: DataFrame, monthly: DataFrame
         & F.col("fact_net").eqNullSafe(F.col("monthly_net"))
     )
     return merged.select("month", "country", "fact_net", "daily_net", "monthly_net", agrees.alias("agrees"))
-
-
-# Equivalent SQL (DuckDB dialect), used to cross-check the Spark jobs in another engine.
-_REVENUE_SQL = """
-    CAST(sum(CASE WHEN quantity_type = 'sale' THEN line_revenue ELSE 0 END) AS DECIMAL(38, 9)) AS revenue_gross,
-    CAST(sum(CASE WHEN quantity_type = 'cancellation' THEN line_revenue ELSE 0 END) AS DECIMAL(38, 9))
-        AS revenue_cancelled,
-    CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS revenue_net"""
-
-DAILY_REVENUE_SQL = f"""
-SELECT date_id, CAST(invoice_at AS DATE) AS date_day, country,
-    count(DISTINCT invoice_id) AS total_orders,
-    count(DISTINCT customer_id) AS total_customers,
-    count(*) AS total_line_items,{_REVENUE_SQL},
-    CAST(count_if(quantity_type = 'sale') AS BIGINT) AS sale_lines,
-    CAST(count_if(quantity_type = 'return') AS BIGINT) AS return_lines,
-    CAST(count_if(quantity_type = 'cancellation') AS BIGINT) AS cancellation_lines,
-    CAST(count_if(is_guest) AS BIGINT) AS guest_lines
-FROM order_fact
-GROUP BY date_id, CAST(invoice_at AS DATE), country
-"""
-
-MONTHLY_COUNTRY_REVENUE_SQL = f"""
-WITH agg AS (
-    SELECT CAST(date_trunc('month', CAST(f.invoice_at AS DATE)) AS DATE) AS month, f.country, r.region,
-        count(DISTINCT f.invoice_id) AS total_orders,
-        count(DISTINCT f.customer_id) AS total_customers,{_REVENUE_SQL},
-        count(DISTINCT CASE WHEN quantity_type = 'sale' THEN invoice_id END) AS sale_invoices
-    FROM order_fact f LEFT JOIN country_regions r ON f.country = r.country
-    GROUP BY 1, 2, 3
-)
-SELECT month, country, region, total_orders, total_customers, revenue_gross, revenue_cancelled, revenue_net,
-    {{avg_order_value}} AS avg_order_value
-FROM agg
-"""
-
-REGION_MONTHLY_REVENUE_SQL = f"""
-SELECT CAST(date_trunc('month', CAST(f.invoice_at AS DATE)) AS DATE) AS month, r.region,
-    count(DISTINCT f.invoice_id) AS total_orders,
-    count(DISTINCT f.customer_id) AS total_customers,
-    count(DISTINCT f.country) AS country_count,{_REVENUE_SQL}
-FROM order_fact f LEFT JOIN country_regions r ON f.country = r.country
-GROUP BY 1, 2
-"""
-
-REVENUE_ROLLUP_SQL = """
-SELECT CASE grouping(month, region, country) WHEN 0 THEN 'country' WHEN 1 THEN 'region'
-        WHEN 3 THEN 'month' ELSE 'all' END AS level,
-    month, region, country,
-    CAST(sum(CASE WHEN quantity_type = 'sale' THEN line_revenue ELSE 0 END) AS DECIMAL(38, 9)) AS revenue_gross,
-    CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS revenue_net,
-    count(DISTINCT invoice_id) AS total_orders
-FROM (
-    SELECT CAST(date_trunc('month', CAST(f.invoice_at AS DATE)) AS DATE) AS month, r.region, f.country,
-        f.quantity_type, f.line_revenue, f.invoice_id
-    FROM order_fact f LEFT JOIN country_regions r ON f.country = r.country
-) t
-GROUP BY ROLLUP (month, region, country)
-"""
-
-CANCELLATION_RATE_MONTHLY_SQL = """
-SELECT month, country, revenue_gross, revenue_cancelled,
-    CASE WHEN revenue_gross = 0 THEN NULL
-         ELSE -CAST(revenue_cancelled AS DOUBLE) / CAST(revenue_gross AS DOUBLE) END AS cancel_rate
-FROM monthly_country_revenue
-"""
-
-MONTH_OVER_MONTH_GROWTH_SQL = """
-SELECT m.country, m.month, m.revenue_net, p.revenue_net AS prev_revenue_net,
-    CASE WHEN p.revenue_net IS NULL OR p.revenue_net = 0 THEN NULL
-         ELSE (CAST(m.revenue_net AS DOUBLE) - CAST(p.revenue_net AS DOUBLE)) / abs(CAST(p.revenue_net AS DOUBLE))
-    END AS growth
-FROM monthly_country_revenue m
-LEFT JOIN monthly_country_revenue p
-    ON m.country IS NOT DISTINCT FROM p.country AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
-"""
-
-ROLLING_28_DAY_REVENUE_SQL = """
-SELECT country, date_day,
-    CAST(sum(revenue_net) OVER w AS DECIMAL(38, 9)) AS revenue_net_28d,
-    count(*) OVER w AS active_days_28d
-FROM daily_revenue
-WHERE date_day IS NOT NULL
-WINDOW w AS (PARTITION BY country ORDER BY date_day RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW)
-"""
-
-WEEKDAY_REVENUE_SQL = """
-SELECT d.day_of_week, d.day_name, d.is_weekend,
-    CAST(sum(CASE WHEN f.quantity_type = 'sale' THEN f.line_revenue ELSE 0 END) AS DECIMAL(38, 9)) AS revenue_gross,
-    CAST(sum(f.line_revenue) AS DECIMAL(38, 9)) AS revenue_net,
-    count(*) AS lines,
-    count(DISTINCT f.invoice_id) AS invoices
-FROM order_fact f JOIN date_dimension d ON f.date_id = d.date_id
-GROUP BY 1, 2, 3
-"""
-
-PRICE_TIER_REVENUE_SQL = """
-SELECT CAST(date_trunc('month', CAST(f.invoice_at AS DATE)) AS DATE) AS month, p.price_tier,
-    CAST(sum(f.line_revenue) AS DECIMAL(38, 9)) AS revenue_gross,
-    CAST(sum(f.quantity) AS BIGINT) AS units,
-    count(*) AS sale_lines
-FROM order_fact f JOIN product_dimension p ON f.product_id = p.product_id
-WHERE f.quantity_type = 'sale'
-GROUP BY 1, 2
-"""
-
-NEW_VS_REPEAT_REVENUE_SQL = """
-SELECT CAST(date_trunc('month', CAST(invoice_at AS DATE)) AS DATE) AS month,
-    CASE WHEN customer_order_sequence IS NULL THEN 'unsequenced'
-         WHEN customer_order_sequence = 1 THEN 'new' ELSE 'repeat' END AS buyer_type,
-    CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS revenue_gross,
-    count(DISTINCT invoice_id) AS invoices,
-    count(DISTINCT customer_id) AS customers
-FROM order_fact
-WHERE quantity_type = 'sale'
-GROUP BY 1, 2
-"""
-
-REVENUE_RECONCILIATION_SQL = """
-WITH f AS (
-    SELECT CAST(date_trunc('month', CAST(invoice_at AS DATE)) AS DATE) AS month, country,
-        CAST(sum(line_revenue) AS DECIMAL(38, 9)) AS net
-    FROM order_fact WHERE invoice_at IS NOT NULL GROUP BY 1, 2
-), d AS (
-    SELECT CAST(date_trunc('month', date_day) AS DATE) AS month, country,
-        CAST(sum(revenue_net) AS DECIMAL(38, 9)) AS net
-    FROM daily_revenue WHERE date_day IS NOT NULL GROUP BY 1, 2
-), m AS (
-    SELECT month, country, revenue_net AS net FROM monthly_country_revenue WHERE month IS NOT NULL
-), k AS (
-    SELECT month, country FROM f UNION SELECT month, country FROM d UNION SELECT month, country FROM m
-)
-SELECT k.month, k.country, f.net AS fact_net, d.net AS daily_net, m.net AS monthly_net,
-    (f.month IS NOT NULL AND d.month IS NOT NULL AND m.month IS NOT NULL
-        AND f.net IS NOT DISTINCT FROM d.net AND f.net IS NOT DISTINCT FROM m.net) AS agrees
-FROM k
-LEFT JOIN f ON k.month = f.month AND k.country IS NOT DISTINCT FROM f.country
-LEFT JOIN d ON k.month = d.month AND k.country IS NOT DISTINCT FROM d.country
-LEFT JOIN m ON k.month = m.month AND k.country IS NOT DISTINCT FROM m.country
-"""

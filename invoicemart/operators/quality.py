@@ -119,7 +119,7 @@ def country_mapping_gaps(lines: DataFrame, regions: DataFrame) -> DataFrame:
         F.max("invoice_at").alias("last_seen"),
     )
     known = regions.select(F.col("country").alias("known_country"))
-    return per_country.join(F.broadcast(known), F.col("country") == F.col("known_country"), "left_anti")
+    return per_country.join(known, F.col("country") == F.col("known_country"), "left_anti")
 
 
 # Data tests of the built relations: (relation, columns that must not be NULL,
@@ -149,145 +149,51 @@ RELATIONSHIPS = [
 ]
 
 
-def _result(relation: str, check: str, column: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(relation).alias("relation"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+def _checks_of(relation: str, df: DataFrame) -> DataFrame:
+    """Failures of all tests that look at one relation alone, in one pass over it.
+
+    A relation with a unique column is first reduced to one row per value of it.
+    """
+    not_null, unique = next((n, u) for name, n, u in NOT_NULL_AND_UNIQUE if name == relation)
+    single = {("not_null", c): F.col(c).isNull() for c in not_null}
+    values = [(c, allowed) for name, c, allowed in ACCEPTED_VALUES if name == relation]
+    if relation == "order_fact":
+        negative = is_type("sale") & (F.col("line_revenue") < 0)
+        single["no_negative_sale_revenue", "line_revenue"] = F.coalesce(negative, F.lit(False))
+    counts = {key: F.count_if(failed) for key, failed in single.items()}
+    for c, allowed in values:
+        # As many failures as there are different values outside the allowed ones.
+        counts["accepted_values", c] = F.count_distinct(F.when(~F.col(c).isin(allowed), F.col(c)))
+    names = {key: f"{key[0]}:{key[1]}" for key in counts}
+    if unique:
+        [key_column] = unique
+        per_value = df.groupBy(F.col(key_column).alias("value")).agg(
+            F.count("*").alias("occurrences"), *(count.alias(names[key]) for key, count in counts.items())
+        )
+        counts = {key: F.coalesce(F.sum(f"`{names[key]}`"), F.lit(0)) for key in counts}
+        counts["unique", key_column] = F.count_if(F.col("value").isNotNull() & (F.col("occurrences") > 1))
+        df = per_value
+    found = [F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), count.cast("long").alias("failures"))
+             for (check, c), count in counts.items()]
+    return df.agg(F.array(*found).alias("tests")).select(F.lit(relation).alias("relation"), F.inline("tests"))
 
 
 def run_data_tests(relations: dict[str, DataFrame]) -> DataFrame:
     """Run every data test over ``relations`` (name to DataFrame) and report one row per test.
 
-    Every test is evaluated, whatever the others find. All not-null tests of a relation
-    share one pass over it; each test is a global aggregate, so the report is a union of
-    one-row results.
+    Every test is evaluated, whatever the others find. The tests of one relation share a
+    single pass over it; only the relationship tests read two relations.
     """
-    parts = []
-    for name, not_null, unique in NOT_NULL_AND_UNIQUE:
-        df = relations[name]
-        if not_null:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-            stacked = counts.select(
-                F.explode(
-                    F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in not_null])
-                ).alias("t")
-            ).select(
-                F.lit(name).alias("relation"),
-                F.lit("not_null").alias("check_name"),
-                F.col("t.column_name").alias("column_name"),
-                F.col("t.failures").cast("long").alias("failures"),
-            )
-            parts.append(stacked)
-        for c in unique:
-            parts.append(_result(name, "unique", c, check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))))
-    for name, c, values in ACCEPTED_VALUES:
-        bad = check_accepted_values(relations[name], c, values)
-        parts.append(_result(name, "accepted_values", c, bad.agg(F.count(F.lit(1)).alias("failures"))))
-    for child, c, parent, field in RELATIONSHIPS:
-        bad = check_relationship(relations[child], c, relations[parent], field)
-        parts.append(_result(child, "relationships", c, bad.agg(F.count(F.lit(1)).alias("failures"))))
-    negative = negative_sale_revenue(relations["order_fact"]).agg(F.count(F.lit(1)).alias("failures"))
-    parts.append(_result("order_fact", "no_negative_sale_revenue", "line_revenue", negative))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-# Equivalent SQL (DuckDB dialect), used to cross-check the Spark jobs in another engine.
-COUNTRY_MAPPING_GAPS_SQL = """
-SELECT l.country, count(*) AS line_count, count(DISTINCT l.customer_id) AS customer_count,
-    min(l.invoice_at) AS first_seen, max(l.invoice_at) AS last_seen
-FROM clean_invoice_lines l
-WHERE NOT EXISTS (SELECT 1 FROM country_regions r WHERE r.country = l.country)
-GROUP BY l.country
-"""
-
-NEGATIVE_SALE_REVENUE_SQL = """
-SELECT order_line_id, invoice_id, stock_code, quantity, unit_price, line_revenue, quantity_type
-FROM order_fact
-WHERE quantity_type = 'sale' AND line_revenue < 0
-"""
-
-NULL_KEY_LINES_SQL = """
-SELECT 'invoice_id' AS column_name, invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
-FROM clean_invoice_lines WHERE invoice_id IS NULL
-UNION ALL
-SELECT 'stock_code', invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
-FROM clean_invoice_lines WHERE stock_code IS NULL
-UNION ALL
-SELECT 'invoice_at', invoice_id, stock_code, customer_id, quantity, unit_price, invoice_at
-FROM clean_invoice_lines WHERE invoice_at IS NULL
-"""
-
-REPEATED_ORDER_LINES_SQL = """
-SELECT order_line_id, count(*) AS occurrences
-FROM order_fact WHERE order_line_id IS NOT NULL
-GROUP BY order_line_id HAVING count(*) > 1
-"""
-
-UNEXPECTED_CATEGORY_VALUES_SQL = """
-SELECT 'clean_invoice_lines' AS relation, 'stock_code_type' AS column_name, stock_code_type AS value,
-    count(*) AS occurrences
-FROM clean_invoice_lines
-WHERE stock_code_type IS NOT NULL AND stock_code_type NOT IN ('product', 'adjustment', 'fee', 'other')
-GROUP BY stock_code_type
-UNION ALL
-SELECT 'order_fact', 'quantity_type', quantity_type, count(*)
-FROM order_fact
-WHERE quantity_type IS NOT NULL AND quantity_type NOT IN ('sale', 'return', 'cancellation')
-GROUP BY quantity_type
-"""
-
-ORPHAN_FACT_KEYS_SQL = """
-SELECT 'customer_id_key' AS key_column, f.customer_id_key AS key_value, count(*) AS orphan_rows
-FROM order_fact f
-WHERE f.customer_id_key IS NOT NULL
-    AND f.customer_id_key NOT IN (SELECT customer_id_key FROM customer_dimension WHERE customer_id_key IS NOT NULL)
-GROUP BY f.customer_id_key
-UNION ALL
-SELECT 'product_id', f.product_id, count(*)
-FROM order_fact f
-WHERE f.product_id IS NOT NULL
-    AND f.product_id NOT IN (SELECT product_id FROM product_dimension WHERE product_id IS NOT NULL)
-GROUP BY f.product_id
-UNION ALL
-SELECT 'date_id', CAST(f.date_id AS VARCHAR), count(*)
-FROM order_fact f
-WHERE f.date_id IS NOT NULL AND f.date_id NOT IN (SELECT date_id FROM date_dimension)
-GROUP BY f.date_id
-"""
-
-
-def run_data_tests_sql() -> str:
-    """Equivalent SQL (DuckDB dialect) of ``run_data_tests``, one SELECT per test."""
-    parts = []
-    for name, not_null, unique in NOT_NULL_AND_UNIQUE:
-        for c in not_null:
-            parts.append(
-                f"SELECT '{name}' AS relation, 'not_null' AS check_name, '{c}' AS column_name, "
-                f"count(*) AS failures FROM {name} WHERE {c} IS NULL"
-            )
-        for c in unique:
-            parts.append(
-                f"SELECT '{name}', 'unique', '{c}', count(*) FROM "
-                f"(SELECT {c} FROM {name} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) t"
-            )
-    for name, c, values in ACCEPTED_VALUES:
-        allowed = ", ".join(f"'{v}'" for v in values)
-        parts.append(
-            f"SELECT '{name}', 'accepted_values', '{c}', count(DISTINCT {c}) FROM {name} "
-            f"WHERE {c} IS NOT NULL AND {c} NOT IN ({allowed})"
-        )
+    parts = [_checks_of(name, relations[name]) for name, _, _ in NOT_NULL_AND_UNIQUE]
     for child, c, parent, field in RELATIONSHIPS:
+        orphans = check_relationship(relations[child], c, relations[parent], field)
         parts.append(
-            f"SELECT '{child}', 'relationships', '{c}', count(*) FROM {child} "
-            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {field} FROM {parent} WHERE {field} IS NOT NULL)"
+            orphans.agg(F.count("*").alias("failures")).select(
+                F.lit(child).alias("relation"),
+                F.lit("relationships").alias("check_name"),
+                F.lit(c).alias("column_name"),
+                "failures",
+            )
         )
-    parts.append(
-        "SELECT 'order_fact', 'no_negative_sale_revenue', 'line_revenue', count(*) FROM order_fact "
-        "WHERE quantity_type = 'sale' AND line_revenue < 0"
-    )
-    union = "\nUNION ALL\n".join(parts)
-    return f"SELECT relation, check_name, column_name, failures, failures = 0 AS passed FROM (\n{union}\n) t"
+    report = reduce(DataFrame.unionByName, parts)
+    return report.withColumn("passed", F.col("failures") == 0)

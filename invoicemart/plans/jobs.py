@@ -14,7 +14,7 @@ from invoicemart.operators import analytics, approx, arrivals, cleaning, finance
 from invoicemart.plans import histories, incremental, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
-from invoicemart.session import apply_job_settings, new_run_dir
+from invoicemart.session import apply_job_settings, job_dir
 from invoicemart.sources import files
 from invoicemart.streaming import arrivals as streams
 from invoicemart.streaming.marts import ContinuousMartsMaintainer
@@ -83,12 +83,12 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_pipeline(spark, data_dir).product_dim
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_pipeline(spark, data_dir).date_dim
-
-
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_pipeline(spark, data_dir).fact
+    """Store the fact by month of its invoices and return the stored rows."""
+    fact = mart_pipeline(spark, data_dir).fact
+    path = job_dir(spark, "order-fact", data_dir)
+    incremental.write_fact(fact, path)
+    return incremental.read_fact(spark, path, fact.schema).select(*fact.columns)
 
 
 # Finance
@@ -225,8 +225,17 @@ def customer_tier_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store unusable lines in a table of their own and return them.
+
+    The other lines go on to cleaning and are published as the view ``accepted_lines``.
+    """
+    apply_job_settings(spark)
     raw = files.read_invoice_lines(spark, files.table_path(data_dir, "invoice_lines"))
-    return cleaning.split_invalid_lines(raw)[1]
+    accepted, quarantined = cleaning.split_invalid_lines(raw)
+    cleaning.clean_invoice_lines(accepted).createOrReplaceTempView("accepted_lines")
+    path = job_dir(spark, "quarantined-lines", data_dir)
+    files.write_table(quarantined, path)
+    return spark.read.schema(quarantined.schema).parquet(path)
 
 
 def country_mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +325,7 @@ def _raw_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accept_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_settings(spark)
-    state = new_run_dir(spark, "arrivals")
+    state = job_dir(spark, "arrivals", data_dir)
     return incremental.accept_arrival_batches(spark, _raw_arrivals(spark, data_dir), state)
 
 
@@ -324,31 +333,31 @@ def accept_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "marts")
+    out = job_dir(spark, "marts", data_dir)
     return refresh.refresh_marts(spark, mart_pipeline(spark, data_dir, with_regions=True), out)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All data tests; the cleaned lines and the fact feed many tests, so they are stored once."""
+    """All data tests. The relations that others are built from are stored once for all tests."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
-    clean = storage.stage(p.clean_lines, "data-tests-lines")
-    staged = MartPipeline(spark, p.raw_lines, p.regions)
-    staged.__dict__["clean_lines"] = clean
-    fact = storage.stage(staged.fact, "data-tests-fact")
-    staged.__dict__["fact"] = fact
+    place = job_dir(spark, "data-tests", data_dir)
+    for name in ("clean_lines", "catalog", "items", "fact"):
+        relation = getattr(p, name)
+        files.write_table(relation, f"{place}/{name}")
+        setattr(p, name, spark.read.schema(relation.schema).parquet(f"{place}/{name}"))
     relations = {
-        "clean_invoice_lines": clean,
-        "product_catalog": staged.catalog,
-        "latest_customers": staged.customers,
-        "order_items": staged.items,
-        "customer_order_history": staged.order_history,
-        "product_activity": staged.activity,
-        "order_fact": fact,
-        "customer_dimension": staged.customer_dim,
-        "product_dimension": staged.product_dim,
-        "date_dimension": staged.date_dim,
-        "daily_revenue": staged.daily,
-        "monthly_country_revenue": staged.monthly,
+        "clean_invoice_lines": p.clean_lines,
+        "product_catalog": p.catalog,
+        "latest_customers": p.customers,
+        "order_items": p.items,
+        "customer_order_history": p.order_history,
+        "product_activity": p.activity,
+        "order_fact": p.fact,
+        "customer_dimension": p.customer_dim,
+        "product_dimension": p.product_dim,
+        "date_dimension": p.date_dim,
+        "daily_revenue": p.daily,
+        "monthly_country_revenue": p.monthly,
     }
     return quality.run_data_tests(relations)
 
@@ -362,7 +371,7 @@ def _combined_pipeline(spark: SparkSession, data_dir: str) -> MartPipeline:
 
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     p = mart_pipeline(spark, data_dir, with_regions=True)
-    state = new_run_dir(spark, "fact-refresh")
+    state = job_dir(spark, "fact-refresh", data_dir)
     fact_path = f"{state}/order_fact"
     incremental.write_fact(p.fact, fact_path)
     accepted = arrivals.accepted_arrivals(_raw_arrivals(spark, data_dir))
@@ -371,7 +380,7 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_dimension(spark: SparkSession, data_dir: str, attr: str, key: str) -> DataFrame:
     base = mart_pipeline(spark, data_dir, with_regions=True)
-    state = new_run_dir(spark, f"{attr}-merge")
+    state = job_dir(spark, f"{attr}-merge", data_dir)
     path = f"{state}/{attr}"
     initial = getattr(base, attr)
     storage.write_bucketed(initial, path, key)
@@ -394,7 +403,7 @@ def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "customer_history")
     previous = files.read_customer_history(spark, previous_path)
     new = history.snapshot_customers(previous, mart_pipeline(spark, data_dir).customers)
-    out = f"{new_run_dir(spark, 'customer-history')}/history"
+    out = f"{job_dir(spark, 'customer-history', data_dir)}/history"
     return histories.write_snapshot(spark, new, previous_path, out, CUSTOMER_HISTORY_SCHEMA)
 
 
@@ -402,17 +411,17 @@ def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "product_history")
     previous = files.read_product_history(spark, previous_path)
     new = history.snapshot_products(previous, mart_pipeline(spark, data_dir).catalog)
-    out = f"{new_run_dir(spark, 'product-history')}/history"
+    out = f"{job_dir(spark, 'product-history', data_dir)}/history"
     return histories.write_snapshot(spark, new, previous_path, out, PRODUCT_HISTORY_SCHEMA)
 
 
 def replay_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "customer-replay")
+    state = job_dir(spark, "customer-replay", data_dir)
     return histories.replay_customer_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
 def replay_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "product-replay")
+    state = job_dir(spark, "product-replay", data_dir)
     return histories.replay_product_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
@@ -421,7 +430,7 @@ def replay_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str):
     apply_job_settings(spark)
-    state = new_run_dir(spark, name)
+    state = job_dir(spark, name, data_dir)
     source = files.stream_source(spark, files.table_path(data_dir, "invoice_arrivals"))
     streams.ArrivalStream(spark, source, state, maintainers).run()
     return state

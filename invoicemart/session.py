@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +19,17 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "invoicemart") -> SparkSession:
-    """Create (or reuse) a session with the library's defaults, for scripts and tests."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "invoicemart",
+    shared_dir: str | None = None,
+) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults, for scripts and tests.
+
+    ``shared_dir`` is the folder for stored tables and checkpoints, which the driver and
+    all executors must reach; jobs that only read need none.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
@@ -31,6 +40,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("INVOICEMART_DRIVER_MEMORY", "8g"))
     )
+    if shared_dir:
+        builder = builder.config("spark.checkpoint.dir", shared_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -43,25 +54,22 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables and checkpoints.
-
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting (a unit test, a laptop) gets a fresh temporary folder of its own.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Shared folder for stored tables and checkpoints: the session's ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder the executors can reach")
-        root = tempfile.mkdtemp(prefix="invoicemart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "this job stores tables: start the session with spark.checkpoint.dir set to a folder "
+            "that the driver and all executors share"
+        )
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared state root for one run of ``job``."""
     return f"{state_root(spark)}/invoicemart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` for the inputs in ``data_dir``; a later run finds it again."""
+    place = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{state_root(spark)}/invoicemart/{job}/{place}"

@@ -52,6 +52,8 @@ def read_declared(spark: SparkSession, source: str, schema: T.StructType, format
         raw = spark.read.option("header", True).schema(schema).option("enforceSchema", False).csv(source)
     elif format == "json":
         raw = spark.read.schema(schema).json(source)
+        found = spark.read.json(source).columns  # a typed read would fill a missing column with NULLs
+        raw = raw.select(*[c for c in raw.columns if c in found])
     else:
         raw = spark.read.format(format).load(source)
     present = {c.lower(): c for c in raw.columns}
@@ -61,24 +63,9 @@ def read_declared(spark: SparkSession, source: str, schema: T.StructType, format
     return raw.select([F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A large input already yields many more scan tasks than cores and is returned as it
-    is; only a small input stored in a few row groups is redistributed, so its per-row
-    work uses every core. Rows are placed by a hash of all their columns: as
-    deterministic as round-robin placement but without its sort of every row.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-
-
 def read_invoice_lines(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
     """Raw invoice lines: invoice, stock_code, description, quantity, invoice_date, price, customer_id, country."""
-    return spread(read_declared(spark, source, INVOICE_LINE_SCHEMA, format))
+    return read_declared(spark, source, INVOICE_LINE_SCHEMA, format)
 
 
 def read_invoice_arrivals(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:

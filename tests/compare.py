@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB result as multisets of rows."""
+"""Helpers to find test data and to compare results as multisets of rows."""
 
 from __future__ import annotations
 
@@ -7,27 +7,12 @@ import decimal
 import math
 import os
 
-import duckdb
 import pandas as pd
 
-TABLES = ["invoice_lines", "invoice_arrivals", "country_regions", "customer_history", "product_history"]
-
-
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def duckdb_result(sql: str, folder: str) -> list[tuple]:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
-
-
 def _norm(v):
     if v is None:
         return None

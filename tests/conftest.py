@@ -8,9 +8,8 @@ from invoicemart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="invoicemart-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="invoicemart-tests-"))
+    shared = tempfile.mkdtemp(prefix="invoicemart-tests-")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="invoicemart-tests", shared_dir=shared)
     yield session
 
 

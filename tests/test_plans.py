@@ -5,15 +5,12 @@ import re
 import pytest
 
 from invoicemart.plans import jobs
-from invoicemart.plans.marts import MartPipeline
-from invoicemart.schemas import INVOICE_LINE_SCHEMA
-from invoicemart.sources import files
 from tests.compare import data_dir
 
 LAZY_JOBS = [
     "clean_invoice_lines", "latest_customers", "product_catalog", "order_items", "customer_order_history",
     "product_sales_history", "product_activity", "invoice_sequence", "customer_dimension", "product_dimension",
-    "order_fact", "daily_revenue", "monthly_country_revenue", "region_monthly_revenue", "revenue_rollup",
+    "daily_revenue", "monthly_country_revenue", "region_monthly_revenue", "revenue_rollup",
     "rolling_28_day_revenue", "month_over_month_growth", "weekday_revenue", "price_tier_revenue",
     "top_products_monthly", "customer_cohorts", "invoice_summary", "order_gap_stats", "fact_with_historic_country",
     "product_price_at_sale", "arrival_batch_audit", "history_integrity", "orphan_fact_keys",
@@ -36,20 +33,15 @@ def test_plan_stays_in_the_jvm_and_is_partitioned(spark, name):
 
 
 def test_scans_read_only_needed_columns(spark):
-    path = files.table_path(data_dir("sf0.001"), "invoice_lines")
-    raw = files.read_declared(spark, path, INVOICE_LINE_SCHEMA)
-    plan = physical_plan(MartPipeline(spark, raw).customers)
+    plan = physical_plan(jobs.latest_customers(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("description" not in s and "price" not in s and "quantity" not in s for s in schemas)
-    plan = physical_plan(MartPipeline(spark, raw, materialize=False).items)
-    assert "PushedFilters" in plan
+    assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
-def test_spread_leaves_many_task_inputs_alone(spark):
-    many = spark.range(100).repartition(16)
-    assert files.spread(many, 8) is many
-    few = spark.range(100).coalesce(1)
-    assert files.spread(few, 8).rdd.getNumPartitions() == 8
+def test_ranked_rows_are_broadcast(spark):
+    plan = physical_plan(jobs.top_customers(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
 
 
 def test_top_customers_ranks_within_tasks_first(spark):
