@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, quality
+from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, insights, quality
 from invoicemart.plans import histories, incremental, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
@@ -189,6 +189,18 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.invoice_summary(mart_pipeline(spark, data_dir).fact)
 
 
+def product_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.product_associations(mart_pipeline(spark, data_dir).items)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_segments(mart_pipeline(spark, data_dir).order_history)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.revenue_forecast(mart_pipeline(spark, data_dir).daily)
+
+
 # Approximate statistics
 
 
@@ -369,6 +381,12 @@ def _combined_pipeline(spark: SparkSession, data_dir: str) -> MartPipeline:
     return MartPipeline(spark, combined, base.regions)
 
 
+def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported days and countries whose revenue changes with the accepted arrivals."""
+    before = mart_pipeline(spark, data_dir, with_regions=True).daily
+    return insights.restated_revenue(before, _combined_pipeline(spark, data_dir).daily)
+
+
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     p = mart_pipeline(spark, data_dir, with_regions=True)
     state = job_dir(spark, "fact-refresh", data_dir)
