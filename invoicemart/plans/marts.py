@@ -50,7 +50,7 @@ class MartPipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cleaning.product_catalog(self.clean_lines)
+        return cleaning.product_catalog(cleaning.clean_invoice_lines(self.raw_lines, keep=["description"]))
 
     @cached_property
     def items(self) -> DataFrame:
