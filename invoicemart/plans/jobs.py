@@ -8,10 +8,12 @@ except the jobs that store tables, which write first and return what they stored
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, insights, quality
-from invoicemart.plans import histories, incremental, refresh, storage
+from invoicemart.plans import histories, incremental, nightly, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
 from invoicemart.session import apply_job_settings, job_dir
@@ -193,6 +195,10 @@ def product_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.product_associations(mart_pipeline(spark, data_dir).items)
 
 
+def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cancellation_origins(mart_pipeline(spark, data_dir).items)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_segments(mart_pipeline(spark, data_dir).order_history)
 
@@ -349,6 +355,21 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, mart_pipeline(spark, data_dir, with_regions=True), out)
 
 
+def nightly_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = nightly.DEFAULT_RUN_AT) -> DataFrame:
+    """One night's run over all inputs; later runs build on what this one stored."""
+    p = mart_pipeline(spark, data_dir, with_regions=True)
+    return nightly.nightly_run(
+        spark,
+        p.raw_lines,
+        _raw_arrivals(spark, data_dir),
+        p.regions,
+        _customer_history(spark, data_dir),
+        _product_history(spark, data_dir),
+        job_dir(spark, "nightly", data_dir),
+        as_of,
+    )
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests. The relations that others are built from are stored once for all tests."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
