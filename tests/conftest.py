@@ -21,3 +21,10 @@ def data_root():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(autouse=True)
+def forget_cached_tables(spark):
+    """A table that one test caches must not stand in for the scans of another."""
+    yield
+    spark.catalog.clearCache()
