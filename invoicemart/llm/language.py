@@ -72,7 +72,8 @@ def train(examples: DataFrame) -> LanguageModel:
     """Fit the bit classifiers on ``examples`` (doc_id, text, lang).
 
     Of each language about ROWS_PER_LANGUAGE texts are used, of all together at most
-    MAX_TRAINING_ROWS, chosen by a hash of their doc_id. Rows without text or language are left out.
+    MAX_TRAINING_ROWS, chosen by a hash of their doc_id. Where those are too few for all, every
+    language gives equally many, as far as it has them. Rows without text or language are left out.
     """
     known = examples.where("text is not null and lang is not null").select("doc_id", "lang")
     share = known.groupBy("lang").agg((F.lit(ROWS_PER_LANGUAGE) / F.count("*")).alias("share"))
@@ -80,7 +81,7 @@ def train(examples: DataFrame) -> LanguageModel:
     ids = (
         known.join(share, "lang")
         .where(spot < F.col("share") * (1 << 31))
-        .orderBy(spot, "doc_id", "lang")
+        .orderBy(spot / F.col("share"), "doc_id", "lang")  # about the row's place within its language
         .limit(MAX_TRAINING_ROWS)
         .select("doc_id", "lang")
     )
