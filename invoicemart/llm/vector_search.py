@@ -23,7 +23,7 @@ SEGMENTS = (4, 16)
 BLOCK_VECTORS = 2048
 SCALE = 256
 EXACT_DOUBLE = 2.0**53
-BLOCK = "size int, part int, ids binary, components binary"
+BLOCK = "size int, part int, ids binary, digests binary, components binary"
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -88,19 +88,21 @@ def _blocks(vectors: DataFrame, parts: int) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, batch in enumerate(batches):
             by_size: dict[int, list] = {}
-            for vec_id, values in zip(batch["vec_id"], batch["embedding"]):
+            for vec_id, digest, values in zip(batch["vec_id"], batch["digest"], batch["embedding"]):
                 values = None if values is None else np.asarray(values, np.float64)
                 if values is not None and np.isfinite(values).all():
-                    by_size.setdefault(len(values), []).append((vec_id, np.floor(SCALE * values)))
+                    by_size.setdefault(len(values), []).append((vec_id, digest, np.floor(SCALE * values)))
             rows = []
             for size, found in by_size.items():
                 for at in range(0, len(found), BLOCK_VECTORS):
-                    ids, values = zip(*found[at : at + BLOCK_VECTORS])
+                    ids, digests, values = zip(*found[at : at + BLOCK_VECTORS])
                     part = int(ids[0]) % parts
-                    rows.append((size, part, np.array(ids, np.int64).tobytes(), np.stack(values).tobytes()))
-            yield pd.DataFrame(rows, columns=["size", "part", "ids", "components"])
+                    keys = (np.array(column, np.int64).tobytes() for column in (ids, digests))
+                    rows.append((size, part, *keys, np.stack(values).tobytes()))
+            yield pd.DataFrame(rows, columns=["size", "part", "ids", "digests", "components"])
 
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where("vec_id is not null").mapInPandas(pack, BLOCK)
+    keyed = vectors.select(F.col("vec_id").cast("bigint"), F.xxhash64("embedding").alias("digest"), "embedding")
+    return keyed.where("vec_id is not null").mapInPandas(pack, BLOCK)
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -110,8 +112,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     the score is the inner product; ties go to the smaller vec_id. Vectors that are NULL
     or hold a NULL or non-finite component take no part, nor do rows without vec_id;
     vectors of different sizes do not match; a query never matches its own vec_id. Rows
-    repeated in ``vectors`` are candidates each. Returns query_id, rank, vec_id and score;
-    all candidates if there are fewer than ``k``.
+    repeated in ``vectors`` are candidates each. Rows repeated in ``queries`` are answered
+    once; a vec_id with different vectors there is answered once for each of them, with
+    ranks from 1 on. Returns query_id, rank, vec_id and score; all candidates if there are
+    fewer than ``k``.
 
     The candidates are dealt out once, in blocks; each part of them meets every block of
     queries, one pair of blocks at a time.
@@ -119,25 +123,27 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     spark = vectors.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = _blocks(vectors, parts)
-    asked = _blocks(queries, 1).select(
+    asked = _blocks(queries.select("vec_id", "embedding").distinct(), 1).select(
         "size",
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         F.col("ids").alias("query_ids"),
+        F.col("digests").alias("query_digests"),
         F.col("components").alias("query_components"),
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def report(best: BestMatches) -> pd.DataFrame:
             query, score, other = best.rows.T
-            return pd.DataFrame({"query_id": best.ids[query], "vec_id": other, "score": score})
+            return pd.DataFrame({"query_id": best.ids[query], "digest": digests[query], "vec_id": other, "score": score})
 
-        block, best = None, None
+        block, best, digests = None, None, None
         for batch in batches:
             for row in batch.itertuples():
-                if row.query_ids != block:
+                if (row.query_ids, row.query_digests) != block:
                     if best:
                         yield report(best)
-                    block, ids = row.query_ids, np.frombuffer(row.query_ids, np.int64)
+                    block, ids = (row.query_ids, row.query_digests), np.frombuffer(row.query_ids, np.int64)
+                    digests = np.frombuffer(row.query_digests, np.int64)
                     best = BestMatches(ids, np.frombuffer(row.query_components).reshape(len(ids), row.size_), k)
                 ids = np.frombuffer(row.ids, np.int64)
                 best.add(ids, np.frombuffer(row.components).reshape(len(ids), row.size_))
@@ -145,11 +151,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
             yield report(best)
 
     found = (
-        asked.join(candidates, ["size", "part"])
+        asked.join(candidates.drop("digests"), ["size", "part"])
         .withColumnRenamed("size", "size_")
-        .mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+        .mapInPandas(search, "query_id bigint, digest bigint, vec_id bigint, score bigint")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

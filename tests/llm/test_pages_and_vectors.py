@@ -52,6 +52,16 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_queries_are_answered_once_for_each_vector(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(10)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    asked = spark.createDataFrame([(0, [1.0, 0.0])] * 3 + [(0, [-1.0, 0.0])], vectors.schema)
+    found = vector_search.top_matches(vectors, asked.repartition(3), 5).collect()
+    best = [(rank, 10 - rank, 65536 * (10 - rank)) for rank in range(1, 6)]
+    opposite = [(rank, rank, -65536 * rank) for rank in range(1, 6)]
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == sorted(best + opposite)
+
+
 def test_bounds_are_never_below_the_product():
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=(50, 13)), rng.normal(size=(60, 13))
