@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +24,7 @@ SEGMENTS = (4, 16)
 BLOCK_VECTORS = 2048
 SCALE = 256
 EXACT_DOUBLE = 2.0**53
+GOLDEN = 0.6180339887498949  # its multiples, less their whole parts, lie evenly between 0 and 1
 BLOCK = "size int, part int, ids binary, digests binary, components binary"
 
 
@@ -83,10 +85,15 @@ class BestMatches:
 
 
 def _blocks(vectors: DataFrame, parts: int) -> DataFrame:
-    """Rounded vectors in blocks of one vector size; unusable vectors are left out."""
+    """Rounded vectors in blocks of one vector size; unusable vectors are left out.
+
+    Each task deals its blocks out to the ``parts`` in turn, and the tasks begin at parts far
+    from each other, so that all parts get about equally many, whatever the identifiers.
+    """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, batch in enumerate(batches):
+        part = int(TaskContext.get().partitionId() * GOLDEN % 1 * parts)
+        for batch in batches:
             by_size: dict[int, list] = {}
             for vec_id, digest, values in zip(batch["vec_id"], batch["digest"], batch["embedding"]):
                 values = None if values is None else np.asarray(values, np.float64)
@@ -96,7 +103,7 @@ def _blocks(vectors: DataFrame, parts: int) -> DataFrame:
             for size, found in by_size.items():
                 for at in range(0, len(found), BLOCK_VECTORS):
                     ids, digests, values = zip(*found[at : at + BLOCK_VECTORS])
-                    part = int(ids[0]) % parts
+                    part = (part + 1) % parts
                     keys = (np.array(column, np.int64).tobytes() for column in (ids, digests))
                     rows.append((size, part, *keys, np.stack(values).tobytes()))
             yield pd.DataFrame(rows, columns=["size", "part", "ids", "digests", "components"])

@@ -1,6 +1,7 @@
 """Main text of made-up pages, and vector search against brute force."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from invoicemart.llm import html_text, vector_search
 
@@ -62,6 +63,18 @@ def test_repeated_queries_are_answered_once_for_each_vector(spark):
     assert sorted((r.rank, r.vec_id, r.score) for r in found) == sorted(best + opposite)
 
 
+def test_blocks_of_consecutive_ids_are_dealt_out_evenly(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 16)
+    try:
+        vectors = spark.range(0, 640, 1, 4).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
+        blocks = [row["count"] for row in vector_search._blocks(vectors, 8).groupBy("part").count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(blocks) == 40 and len(blocks) == 8 and max(blocks) <= 8
+
+
 def test_bounds_are_never_below_the_product():
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=(50, 13)), rng.normal(size=(60, 13))
