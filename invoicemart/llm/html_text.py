@@ -3,8 +3,9 @@
 Markup is stripped into lines, one for each block of the page. Text lengths are summed
 over windows of neighbouring lines: the sum surges where the article begins and dives
 where it ends, and the lines between are the main text. Elements that never hold article
-text (menus, forms, scripts and so on) leave no line; links do not count as text; and
-where a page marks its article, lines elsewhere have no length.
+text (menus, forms, scripts and so on) leave no line, and links do not count as text.
+Where a page marks articles, their lines are kept however short they are; lines elsewhere
+are kept where they are dense, since the marks may be on teasers beside the story.
 """
 
 from __future__ import annotations
@@ -68,11 +69,10 @@ def _beside_article(tag: str, attributes: str) -> bool:
     return False
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], bool]:
-    """The page's blocks as lines of text, their lengths, the headings, and whether an article is marked.
+def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], np.ndarray]:
+    """The page's blocks as lines of text, their lengths, the headings, and which lines are marked as article.
 
-    Links do not count in a line's length. Where an article is marked, its lines count in
-    full and all others have no length.
+    Links do not count in a line's length, except in a marked article.
     """
     lines, lengths, marked = [], [], []
     text: list[str] = []
@@ -86,8 +86,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], bool]:
             line = " ".join(html.unescape("".join(text)).split())
             if line:
                 lines.append(line)
-                lengths.append(max(0, len(line) - linked))
                 marked.append(any(tag in ARTICLE for tag, _ in stack))
+                lengths.append(len(line) if marked[-1] else max(0, len(line) - linked))
                 if any(tag in HEADINGS for tag, _ in stack):
                     headings.add(len(lines) - 1)
             text.clear()
@@ -134,27 +134,34 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], bool]:
             stack.append((tag, outside or _beside_article(tag, found["attributes"] or "")))
     add(page[at:])
     end_line()
-    if any(marked):
-        lengths = [len(line) if inside else 0 for line, inside in zip(lines, marked)]
-    return lines, np.array(lengths, np.int64), headings, any(marked)
+    return lines, np.array(lengths, np.int64), headings, np.array(marked, bool)
+
+
+def window_sums(lengths: np.ndarray) -> np.ndarray:
+    """Text in each window of neighbouring lines; the one at i ends with line i."""
+    return np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))
 
 
 def article_span(lengths: np.ndarray, headings: set[int], dense_chars: int) -> np.ndarray:
     """Which lines lie between a surge and the next dive of the text lengths.
 
-    A stretch of text counts if some window in it is dense; it then reaches from the first
-    dense window, or a heading in it, to the last one.
+    A stretch of text counts if some window in it holds more than ``dense_chars``; it then
+    reaches from the first such window, or a heading in it, to the last one. Lines without
+    length stay within a stretch, but do not begin or end it.
     """
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))  # sums[i]: lines i-2 to i
-    dense = np.flatnonzero(sums > max(0, min(dense_chars, sums.max(initial=0) - 1)))
+    sums = window_sums(lengths)
+    dense = np.flatnonzero(sums > dense_chars)
     keep = np.zeros(len(lengths), bool)
     empty = np.flatnonzero(sums == 0)
     for windows in np.split(dense, np.searchsorted(dense, empty)):
         if len(windows):
-            surge, dive = max(0, windows[0] - WINDOW_LINES + 1), windows[-1] + 1
-            surge = next((i for i in range(surge, windows[0] + 1) if i in headings), surge)
+            first = range(max(0, windows[0] - WINDOW_LINES + 1), windows[0] + 1)
+            surge = next((i for i in first if i in headings), None)
+            if surge is None:
+                surge = next(i for i in first if lengths[i])
+            dive = np.flatnonzero(lengths[: windows[-1] + 1])[-1] + 1
             keep[surge:dive] = True
-    return keep & (lengths > 0)
+    return keep
 
 
 def main_text(page: str | None) -> str:
@@ -162,7 +169,11 @@ def main_text(page: str | None) -> str:
     lines, lengths, headings, marked = page_lines(page or "")
     if not lines:
         return ""
-    span = article_span(lengths, headings, 0 if marked else DENSE_CHARS)
+    # A page without marks and without dense text still has its densest lines.
+    dense_chars = DENSE_CHARS if marked.any() else max(0, min(DENSE_CHARS, window_sums(lengths).max() - 1))
+    span = np.zeros(len(lines), bool)
+    for side, enough in (marked, 0), (~marked, dense_chars):
+        span |= side & article_span(np.where(side, lengths, 0), {i for i in headings if side[i]}, enough)
     return "\n".join(line for line, keep in zip(lines, span) if keep)
 
 

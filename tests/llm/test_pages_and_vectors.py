@@ -22,6 +22,24 @@ def test_surge_and_dive_without_article_mark():
     assert html_text.main_text(page) == f"Title\n{LONG}\nYes.\n{LONG}"
 
 
+def test_story_beside_marked_teasers():
+    teasers = "".join(f"<article><h2><a href=x>Teaser {i}</a></h2><p>Read on.</p></article>" for i in range(3))
+    story = f"<h1>Title</h1><p>{LONG}</p><p>Yes.</p><p>{LONG}</p>"
+    found = html_text.main_text(f"<div>{story}</div><div><a href=x>More</a></div>{teasers}")
+    cards = "".join(f"\nTeaser {i}\nRead on." for i in range(3))
+    assert found == f"Title\n{LONG}\nYes.\n{LONG}{cards}"
+
+
+def test_short_lines_beside_a_marked_article_are_left_out():
+    page = f"<div>Home</div><div>News</div><article><h1>Title</h1><p>{LONG}</p><p>End.</p></article><div>Imprint</div>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\nEnd."
+
+
+def test_linked_lines_within_the_text_stay():
+    page = f"<div><a href=x>Home</a></div><h1><a href=x>Title</a></h1><p>{LONG}</p><p><a href=x>Source</a></p><p>{LONG}</p><div><a href=x>Next</a></div>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\nSource\n{LONG}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<p>", "plain", "<p>a<b", "<!-- x", "<script>x", "a < b & c &lt; d", "<nav>menu</nav>"]
     assert [html_text.main_text(p) for p in pages] == ["", "", "", "", "plain", "a", "", "", "a < b & c < d", ""]
