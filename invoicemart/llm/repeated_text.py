@@ -8,11 +8,14 @@ meet in three steps:
    windows with the same anchor form a segment.
 2. Segments that are equal as a whole are repeated as a whole.
 3. Different segments around equal anchors may still share windows. They are brought
-   together by anchor, in shards. Each shard is held as a Burrows-Wheeler transform over
-   symbols of 50 bytes: windows in the order of their text, each row with the symbols it
-   is reached by. Shards are merged by refining their interleaving one symbol at a time,
-   from the last to the first, and neighbours in the merged order with a common prefix of
-   200 bytes are the repeated windows.
+   together by anchor, and their windows are sorted as four symbols of 50 bytes each, one
+   symbol after the other from the last to the first (a radix sort). Neighbours in that
+   order with four equal symbols are the repeated windows; a symbol stands for its 64-bit
+   hash.
+
+No suffix array or Burrows-Wheeler transform is built: merging transforms takes one pass
+over every suffix for each byte of common prefix, 200 in all, while the sort takes four
+passes over the few windows that the first two steps leave open.
 """
 
 from __future__ import annotations
@@ -107,7 +110,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """Windows of some segments in the order of their text, as symbols of 50 bytes."""
+    """Windows of some segments, sorted by the hashes of their four symbols of 50 bytes."""
 
     def __init__(self, segment: np.ndarray, offset: np.ndarray, symbols: np.ndarray):
         self.segment, self.offset, self.symbols = segment, offset, symbols
@@ -127,11 +130,10 @@ class Shard:
 
 
 def merge(shards: list[Shard]) -> Shard:
-    """One shard with the windows of all, by refining how they interleave.
+    """One shard with the windows of all, sorted anew.
 
-    The first interleaving is one shard after the other. Each round brings the windows in
-    the order of one more symbol, keeping that of the last round among equals; the sort
-    used finds the runs that the shards bring along and merges them.
+    Each round brings the windows in the order of one more symbol, from the last to the
+    first, keeping that of the round before among equals.
     """
     segment, offset = (np.concatenate([getattr(s, name) for s in shards]) for name in ("segment", "offset"))
     symbols = np.concatenate([s.symbols for s in shards], axis=1)
@@ -157,7 +159,7 @@ def _runs(segment: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the shards that arrive in order of anchor, and report repeated runs of windows."""
+    """Sort the windows that arrive in order of anchor, and report repeated runs of them."""
     shards: list[Shard] = []
     keys: list[np.ndarray] = []
     before = None
