@@ -1,10 +1,11 @@
 """Exact deduplication as a stream with keyed state on disk.
 
 Every text is reduced to a digest. A stream over the digests keeps, per digest and for
-ever, the identifier of the row that stays, where its text lies, and how many rows had
+ever, the identifier of the row that stays, the file it came from, and how many rows had
 it. The state lives in RocksDB and is backed up to the shared folder, so later deliveries
 can be compared with everything seen before, and a lost executor loses nothing. Equal
-digests only suggest equal texts: the full bytes are compared before a row is dropped.
+digests only suggest equal texts: the full bytes are compared before a row is dropped. For
+that, state that outlasts a call also holds each delivery's distinct texts.
 """
 
 from __future__ import annotations
@@ -73,6 +74,19 @@ def update_registry(spark: SparkSession, state_dir: str) -> DataFrame:
     return changes.groupBy("digest").agg(newest).select("digest", "newest.keep", "newest.group_size")
 
 
+def _texts_of_all_deliveries(texts: DataFrame, folder: str, delivery: str) -> DataFrame:
+    """Store a delivery's distinct texts, and return those of every delivery with one of its digests."""
+    texts.write.parquet(f"{folder}/{delivery}")
+    stored = texts.sparkSession.read.schema(texts.schema)
+    digests = stored.parquet(f"{folder}/{delivery}").select("digest").distinct()
+    return (
+        stored.parquet(f"{folder}/*")
+        .join(digests, "digest", "left_semi")
+        .groupBy("digest", "text")
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    )
+
+
 def exact_duplicates(
     docs: DataFrame, state_dir: str | None = None, digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
@@ -89,6 +103,7 @@ def exact_duplicates(
     ``spark.checkpoint.dir`` is used.
     """
     spark = docs.sparkSession
+    lasting = state_dir is not None
     state_dir = state_dir or shared_dir(spark, "exact-dedup")
     content = _content(docs, digest)
     delivery = shared_dir(spark, "delivery").rpartition("/")[2]
@@ -99,6 +114,8 @@ def exact_duplicates(
 
     # Copies meet in their own task first, so a text crosses the network once per task.
     texts = content.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    if lasting:
+        texts = _texts_of_all_deliveries(texts, f"{state_dir}/texts", delivery)
     clashes = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest")
     answer = rows.join(groups, "digest").select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", "digest")
     if not clashes.isEmpty():
