@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from invoicemart.llm import bpe, packing
 from tests.llm.odd_rows import documents, texts
 
@@ -82,6 +84,16 @@ def test_pieces_cover_each_document_once(spark, folder):
         assert all(p.length.bit_count() == 1 and p.length <= 2048 and p.doc_tokens == len(ids) for p in own)
 
 
+def test_stored_sequences_lie_in_buckets_of_one_length(spark, folder):
+    docs = documents(spark, [(i, "word " * i) for i in range(40)])
+    stored = corpus_pipeline.pack_sequences(spark, docs, "")
+    expected = packing.pack(docs, os.path.join(folder, packing.BYTE_TOKENIZER))
+    assert stored.columns == expected.columns and stored.exceptAll(expected).count() == 0 == expected.exceptAll(stored).count()
+    tokens = F.octet_length("ids") / 4
+    files = stored.groupBy(F.input_file_name()).agg(F.min(tokens).alias("least"), F.max(tokens).alias("most")).collect()
+    assert len({f.least for f in files}) > 3 and all(f.least == f.most for f in files)
+
+
 def test_byte_encoder_equals_the_library(folder):
     path = os.path.join(folder, packing.BYTE_TOKENIZER)
     library, own = Tokenizer.from_file(path), packing.load_byte_bpe(path)
