@@ -31,6 +31,19 @@ def test_batches_load_once_and_resume(spark, scratch):
     assert ledger.count() == ledger.select("batch_id").distinct().count() == arrivals.select("batch_id").distinct().count()
 
 
+def test_pending_batches_are_not_collected(spark, scratch, monkeypatch):
+    arrivals = files.read_invoice_arrivals(spark, files.table_path(data_dir("sf0.001"), "invoice_arrivals"))
+
+    def refuse(self):
+        raise AssertionError("rows were collected")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(arrivals), "collect", refuse)
+        loaded = incremental.accept_arrival_batches(spark, arrivals, f"{scratch}/c")
+    expected = arrival_ops.clean_arrivals(arrival_ops.accepted_arrivals(arrivals)).select(loaded.columns)
+    assert rows_of(loaded) == rows_of(expected)
+
+
 def test_stop_between_write_and_ledger_repeats_nothing(spark, scratch):
     arrivals = files.read_invoice_arrivals(spark, files.table_path(data_dir("sf0.001"), "invoice_arrivals")).cache()
     state = f"{scratch}/s"
