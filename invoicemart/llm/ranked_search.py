@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from invoicemart.llm.storage import read_table, stage
 
 BUCKET_DOCS = 1024
-LEAD_DOCS = 5000  # the longest vectors, searched first so that every task starts with a floor
+LEAD_DOCS = 200  # the longest vectors of each batch, searched first so that all tasks start with a floor
 QUERY_BYTES = 1 << 25  # of query texts that are answered in one pass over the documents
 STRONG_SHARE = 0.7  # of a query's squared length, held by its strongest coordinates
 DOCS_AT_ONCE = 500
@@ -197,8 +197,7 @@ def _longest(statistics: Statistics):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length = ImpactVectors(batch, statistics).length
-            top = pa.array(np.argsort(-length, kind="stable")[:LEAD_DOCS])
-            yield batch.take(top).append_column("length", pa.array(length).take(top))
+            yield batch.take(pa.array(np.argsort(-length, kind="stable")[:LEAD_DOCS]))
 
     return measure
 
@@ -221,14 +220,15 @@ def _answer(docs: DataFrame, items: list, k: int) -> DataFrame:
         query.weigh(weight_of)
 
     named = counted.where("doc_id is not null")
-    lead = named.mapInArrow(_longest(statistics), f"{COUNTED}, length double").orderBy(F.desc("length")).limit(LEAD_DOCS)
-    first = lead.drop("length").mapInArrow(_search(queries, statistics, k), MATCHES)
-    for item, found, lowest in first.groupBy("item").agg(F.count("*"), F.min("score")).collect():
-        if found == k:
-            queries[item].floor = lowest
     order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    found = named.mapInArrow(_search(queries, statistics, k), MATCHES)
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        found = candidates.mapInArrow(_search(queries, statistics, k), MATCHES)
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    for item, lowest in ranked(named.mapInArrow(_longest(statistics), COUNTED)).where(F.col("rank") == k).select("item", "score").collect():
+        queries[item].floor = lowest
+    return ranked(named)
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
