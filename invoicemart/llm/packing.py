@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,37 @@ DOCUMENT_END = 1
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split looks ahead from every blank of a run, which takes memory for each of them.
+LONG_BLANKS = regex.compile(r"\p{White_Space}{10000,}")
+UNSPLIT = r"[\s\S]+"
 DOCS_AT_ONCE = 500
 
 
-@lru_cache(maxsize=2)
-def load_byte_bpe(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_byte_bpe(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """Encoder for a byte-level tokenizer file; the file's special tokens keep their ids."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     alphabet = byte_alphabet()
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {token_bytes(t, alphabet): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(path: str, text: str) -> np.ndarray:
+    """Token ids of a text of any kind and length.
+
+    Long runs of blanks are taken out before the text is split. As in the split, the last
+    blank of a run goes with the word behind it.
+    """
+    encoder, parts, start = load_byte_bpe(path), [], 0
+    for run in LONG_BLANKS.finditer(text):
+        followed = run.end() < len(text) and not text.startswith(tuple(encoder.special_tokens_set), run.end())
+        end = run.end() - 1 if followed else run.end()
+        parts.append(encoder.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+        parts.append(load_byte_bpe(path, UNSPLIT).encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        start = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -58,13 +78,12 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS) -
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_byte_bpe(tokenizer_path)
         for batch in batches:
             for first in range(0, len(batch), DOCS_AT_ONCE):
                 rows = []
                 part = batch.iloc[first : first + DOCS_AT_ONCE]
                 for row, text in enumerate(part["text"]):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), DOCUMENT_END)
+                    ids = np.append(encode(tokenizer_path, text or ""), DOCUMENT_END)
                     data, start = ids.astype("<u4").tobytes(), 0
                     for length in piece_lengths(len(ids), longest):
                         rows.append((row, start, length, data[4 * start : 4 * (start + length)], len(ids)))

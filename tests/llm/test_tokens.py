@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -103,6 +104,19 @@ def test_byte_encoder_equals_the_library(folder):
         assert own.encode(text, allowed_special="all") == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_runs_equal_the_library(folder, monkeypatch):
+    path = os.path.join(folder, packing.BYTE_TOKENIZER)
+    library = Tokenizer.from_file(path)
+    long = 2_000_000
+    for text in (" " * long, "a" + " " * long + "a", "a" * long, "!" * long, "\u3000" * 400_000 + "\n b"):
+        assert packing.encode(path, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "LONG_BLANKS", regex.compile(r"\p{White_Space}{2,}"))
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices([*ODD, "  ", "\n\n", " \x1c", "\xa0 "], k=rng.randint(0, 12)))
+        assert packing.encode(path, text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark, folder):
     path = os.path.join(folder, packing.BYTE_TOKENIZER)
     assert packing.pack(documents(spark, []), path).count() == 0
