@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from invoicemart.llm.storage import read_table, rows_with_keys, shared_dir, stage
 
-# State on disk; without space set aside in advance, which for many small states is most of it.
+# State on disk; without space set aside in advance, which for many small states is most of it,
+# and with one bound for the memory of all states in an executor.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 
