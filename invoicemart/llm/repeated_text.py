@@ -37,7 +37,8 @@ PIECE = 1 << 19  # longer texts are searched for anchors piece by piece
 POSITION = np.uint64((1 << 20) - 1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SEGMENTS_TOGETHER = 20_000  # of one anchor; more are dealt out by the windows' text
-WINDOWS_TOGETHER = 1_000_000
+WINDOWS_TOGETHER = 250_000
+SEGMENTS_AT_ONCE = 2000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -165,10 +166,12 @@ def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     before = None
 
     def add(columns: list[np.ndarray], data: list[bytes], piece: slice) -> None:
-        if data[piece]:
-            anchor, content, part, parts, windows = (column[piece] for column in columns)
-            first = sum(key.shape[1] for key in keys)
-            shards.append(Shard.of_segments(first, data[piece], windows, part, parts))
+        begin, end, _ = piece.indices(len(data))
+        for first in range(begin, end, SEGMENTS_AT_ONCE):
+            some = slice(first, min(first + SEGMENTS_AT_ONCE, end))
+            anchor, content, part, parts, windows = (column[some] for column in columns)
+            known = sum(key.shape[1] for key in keys)
+            shards.append(Shard.of_segments(known, data[some], windows, part, parts))
             keys.append(np.stack([anchor, content]))
 
     def report() -> pa.RecordBatch:

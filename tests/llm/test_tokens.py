@@ -121,3 +121,15 @@ def test_repeated_rows_missing_ids_and_no_rows(spark, folder):
     path = os.path.join(folder, packing.BYTE_TOKENIZER)
     assert packing.pack(documents(spark, []), path).count() == 0
     assert {p.doc_id for p in packing.pack(documents(spark, [(None, "a"), (1, "b"), (1, "b")]), path).collect()} == {None, 1}
+
+
+def test_corpus_pipeline_keeps_clean_documents_and_drops_copies(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pieces = corpus_pipeline.run(spark, folder)
+    given = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    kept = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
+    copied = {text for text in given.values() if list(given.values()).count(text) > 1}
+    assert kept <= set(given) and len(kept) > len(set(given.values())) / 2
+    assert all(sum(given[i] == text for i in kept) <= 1 for text in copied)
+    lengths = pieces.groupBy("doc_id").agg(F.sum("length").alias("tokens"), F.max("doc_tokens").alias("all")).collect()
+    assert all(r.tokens == r.all for r in lengths)
