@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, insights, quality
+from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, insights, quality, reach, returns
 from invoicemart.plans import histories, incremental, nightly, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
@@ -199,6 +199,28 @@ def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cancellation_origins(mart_pipeline(spark, data_dir).items)
 
 
+def _stored(spark: SparkSession, relation: DataFrame, path: str) -> DataFrame:
+    """Store a relation that several later steps read, and return the stored rows."""
+    files.write_table(relation, path)
+    return spark.read.schema(relation.schema).parquet(path)
+
+
+def return_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sold units each return takes back; the lines concerned are stored first."""
+    lines = returns.returnable_lines(mart_pipeline(spark, data_dir).items)
+    return returns.return_allocation(_stored(spark, lines, f"{job_dir(spark, 'returns', data_dir)}/lines"))
+
+
+def exact_reach_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of every span of months; the stored table answers any other range."""
+    seen = reach.customer_reach(mart_pipeline(spark, data_dir).items)
+    return reach.reach_by_range(_stored(spark, seen, f"{job_dir(spark, 'customer-reach', data_dir)}/visits"))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.time_to_next_order(mart_pipeline(spark, data_dir).items)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_segments(mart_pipeline(spark, data_dir).order_history)
 
