@@ -20,6 +20,7 @@ from invoicemart.session import apply_job_settings, job_dir
 from invoicemart.sources import files
 from invoicemart.streaming import arrivals as streams
 from invoicemart.streaming.marts import ContinuousMartsMaintainer
+from invoicemart.streaming.settled import SettledInvoiceStream
 
 
 def mart_pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
@@ -515,6 +516,15 @@ def streaming_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintainer.result(spark, state)
 
 
+def settled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrivals and return each invoice's parts that have settled, with their totals."""
+    apply_job_settings(spark)
+    source = files.stream_source(spark, files.table_path(data_dir, "invoice_arrivals"))
+    stream = SettledInvoiceStream(spark, source, job_dir(spark, "settled-invoices", data_dir))
+    stream.run()
+    return stream.result()
+
+
 def continuous_marts_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrivals and keep the stored marts current; returns the stored row counts."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
