@@ -12,8 +12,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicemart.operators import analytics, approx, arrivals, cleaning, finance, history, insights, quality, reach, returns
-from invoicemart.plans import histories, incremental, nightly, refresh, storage
+from invoicemart.operators import (
+    analytics,
+    approx,
+    arrivals,
+    cleaning,
+    finance,
+    history,
+    insights,
+    levels,
+    names,
+    quality,
+    reach,
+    returns,
+)
+from invoicemart.plans import histories, incremental, nightly, patterns, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
 from invoicemart.session import apply_job_settings, job_dir
@@ -222,6 +235,26 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.time_to_next_order(mart_pipeline(spark, data_dir).items)
 
 
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    products = names.comparable_products(mart_pipeline(spark, data_dir).catalog)
+    return names.similar_product_names(_stored(spark, products, f"{job_dir(spark, 'product-names', data_dir)}/products"))
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = mart_pipeline(spark, data_dir).daily.select("date_day", "country", "revenue_gross")
+    return levels.revenue_change_points(_stored(spark, daily, f"{job_dir(spark, 'revenue-levels', data_dir)}/daily"))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.purchase_sequences(mart_pipeline(spark, data_dir).items)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = mart_pipeline(spark, data_dir)
+    items = _stored(spark, p.items, f"{job_dir(spark, 'product-communities', data_dir)}/items")
+    return patterns.product_communities(insights.product_associations(items), items.select("stock_code"))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_segments(mart_pipeline(spark, data_dir).order_history)
 
