@@ -44,6 +44,12 @@ def mart_pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False
     return MartPipeline(spark, raw, regions)
 
 
+def _stored(spark: SparkSession, relation: DataFrame, path: str) -> DataFrame:
+    """Store a relation that several later steps read, and return the stored rows."""
+    files.write_table(relation, path)
+    return spark.read.schema(relation.schema).parquet(path)
+
+
 # Cleaning and staging
 
 
@@ -213,12 +219,6 @@ def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cancellation_origins(mart_pipeline(spark, data_dir).items)
 
 
-def _stored(spark: SparkSession, relation: DataFrame, path: str) -> DataFrame:
-    """Store a relation that several later steps read, and return the stored rows."""
-    files.write_table(relation, path)
-    return spark.read.schema(relation.schema).parquet(path)
-
-
 def return_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sold units each return takes back; the lines concerned are stored first."""
     lines = returns.returnable_lines(mart_pipeline(spark, data_dir).items)
@@ -497,16 +497,18 @@ def merge_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "customer_history")
     previous = files.read_customer_history(spark, previous_path)
-    new = history.snapshot_customers(previous, mart_pipeline(spark, data_dir).customers)
-    out = f"{job_dir(spark, 'customer-history', data_dir)}/history"
+    place = job_dir(spark, "customer-history", data_dir)
+    current = _stored(spark, mart_pipeline(spark, data_dir).customers, f"{place}/current")
+    new, out = history.snapshot_customers(previous, current), f"{place}/history"
     return histories.write_snapshot(spark, new, previous_path, out, CUSTOMER_HISTORY_SCHEMA)
 
 
 def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_path = files.table_path(data_dir, "product_history")
     previous = files.read_product_history(spark, previous_path)
-    new = history.snapshot_products(previous, mart_pipeline(spark, data_dir).catalog)
-    out = f"{job_dir(spark, 'product-history', data_dir)}/history"
+    place = job_dir(spark, "product-history", data_dir)
+    current = _stored(spark, mart_pipeline(spark, data_dir).catalog, f"{place}/current")
+    new, out = history.snapshot_products(previous, current), f"{place}/history"
     return histories.write_snapshot(spark, new, previous_path, out, PRODUCT_HISTORY_SCHEMA)
 
 

@@ -99,8 +99,11 @@ def write_table(
 
     A plain overwrite replaces the whole table. With ``only_present_partitions`` an
     overwrite of a partitioned table replaces just the partitions that ``df`` holds and
-    leaves the others as they are.
+    leaves the others as they are. Rows of one partition are brought together first, so that
+    it gets few files; large partitions are split over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option(
         "partitionOverwriteMode", "dynamic" if only_present_partitions else "static"
     )
