@@ -32,7 +32,7 @@ def _name_parts(products: DataFrame) -> DataFrame:
 def similar_product_names(products: DataFrame, min_similarity: Decimal = Decimal("0.7")) -> DataFrame:
     """Pairs of ``comparable_products`` whose names share at least ``min_similarity`` of their parts.
 
-    Two names that alike have one of their rarest parts in common: all but
+    Two names this similar have one of their rarest parts in common: all but
     ``min_similarity`` of a name's parts, and one more. So only names that meet in such a
     part are compared, and each different name only once, however many products bear it.
     """
