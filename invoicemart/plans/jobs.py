@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from invoicemart.operators import (
     analytics,
     approx,
     arrivals,
     cleaning,
+    drivers,
     finance,
     history,
     insights,
@@ -24,9 +26,10 @@ from invoicemart.operators import (
     names,
     quality,
     reach,
+    recommendations,
     returns,
 )
-from invoicemart.plans import histories, incremental, nightly, patterns, refresh, storage
+from invoicemart.plans import closing, erasure, histories, incremental, nightly, patterns, refresh, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.schemas import CUSTOMER_HISTORY_SCHEMA, PRODUCT_HISTORY_SCHEMA
 from invoicemart.session import apply_job_settings, job_dir
@@ -35,6 +38,9 @@ from invoicemart.streaming import arrivals as streams
 from invoicemart.streaming.marts import ContinuousMartsMaintainer
 from invoicemart.streaming.settled import SettledInvoiceStream
 
+# The time of a month-end close before any delivery has come: no month has closed.
+NO_DELIVERY_YET = dt.datetime(1900, 1, 1)
+
 
 def mart_pipeline(spark: SparkSession, data_dir: str, with_regions: bool = False) -> MartPipeline:
     """The mart pipeline over the raw lines (and the lookup) of ``data_dir``."""
@@ -165,6 +171,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.revenue_reconciliation(p.fact, p.daily, p.monthly)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly changes in revenue by cause; the products' monthly sales are stored first."""
+    sales = drivers.monthly_product_sales(mart_pipeline(spark, data_dir).fact)
+    return drivers.revenue_change_drivers(_stored(spark, sales, f"{job_dir(spark, 'revenue-drivers', data_dir)}/sales"))
+
+
 # Customer, product and invoice analytics
 
 
@@ -255,6 +267,18 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.product_communities(insights.product_associations(items), items.select("stock_code"))
 
 
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = recommendations.LAST_KNOWN_DAY, k: int = 10
+) -> DataFrame:
+    """New products for each customer, learned from the lines up to ``cutoff`` alone."""
+    known = MartPipeline(spark, recommendations.lines_until(mart_pipeline(spark, data_dir).raw_lines, cutoff))
+    place = job_dir(spark, "recommendations", data_dir)
+    purchases = _stored(spark, recommendations.purchased_products(known.items), f"{place}/purchases")
+    customers = _stored(spark, recommendations.customer_groups(purchases), f"{place}/customers")
+    products = _stored(spark, recommendations.ranked_products(purchases, customers), f"{place}/products")
+    return recommendations.product_recommendations(purchases, customers, products, k)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_segments(mart_pipeline(spark, data_dir).order_history)
 
@@ -426,6 +450,20 @@ def nightly_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = nightly
     )
 
 
+def close_months(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, close_days: int = 3) -> DataFrame:
+    """Book all lines by month as of the latest receipt, or ``as_of``; closed months stay as stored."""
+    lines, deliveries = mart_pipeline(spark, data_dir).raw_lines, _raw_arrivals(spark, data_dir)
+    as_of = as_of or deliveries.agg(F.max("received_at")).first()[0] or NO_DELIVERY_YET
+    return closing.close_months(spark, lines, deliveries, job_dir(spark, "month-end", data_dir), as_of, close_days)
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = erasure.LAPSED_BEFORE) -> DataFrame:
+    """Store lines, history and marts without the identity of customers who have stopped buying."""
+    p = mart_pipeline(spark, data_dir, with_regions=True)
+    out = job_dir(spark, "erasure", data_dir)
+    return erasure.erase_lapsed_customers(spark, p.raw_lines, p.regions, _customer_history(spark, data_dir), out, cutoff)
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests. The relations that others are built from are stored once for all tests."""
     p = mart_pipeline(spark, data_dir, with_regions=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def run_name(as_of: dt.datetime) -> str:
+    """Folder name of what a run at ``as_of`` stores; names sort by run time."""
+    return f"run={as_of:%Y%m%dT%H%M%S%f}"
+
+
+def run_time(name: str) -> dt.datetime:
+    """The time that ``run_name`` made ``name`` of."""
+    return dt.datetime.strptime(name, "run=%Y%m%dT%H%M%S%f")
+
+
+def complete_parts(spark: SparkSession, table: str) -> list[str]:
+    """Names of the parts of ``table`` that were written whole, in order."""
+    return [name for name in list_children(spark, table) if is_complete(spark, f"{table}/{name}")]
+
+
+def read_parts(spark: SparkSession, table: str, parts: list[str], schema: T.StructType) -> DataFrame:
+    """Read the named parts of ``table`` in one scan, however many there are."""
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/{part}" for part in parts])
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder in the shared state root and read it back.
 
