@@ -445,7 +445,7 @@ def nightly_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = nightly
         p.regions,
         _customer_history(spark, data_dir),
         _product_history(spark, data_dir),
-        job_dir(spark, "nightly", data_dir),
+        job_dir(spark, "nightly", data_dir, ("invoice_lines",)),
         as_of,
     )
 
@@ -454,7 +454,8 @@ def close_months(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     """Book all lines by month as of the latest receipt, or ``as_of``; closed months stay as stored."""
     lines, deliveries = mart_pipeline(spark, data_dir).raw_lines, _raw_arrivals(spark, data_dir)
     as_of = as_of or deliveries.agg(F.max("received_at")).first()[0] or NO_DELIVERY_YET
-    return closing.close_months(spark, lines, deliveries, job_dir(spark, "month-end", data_dir), as_of, close_days)
+    place = f"{job_dir(spark, 'month-end', data_dir, ('invoice_lines',))}/{close_days}-days"
+    return closing.close_months(spark, lines, deliveries, place, as_of, close_days)
 
 
 def erase_lapsed_customers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = erasure.LAPSED_BEFORE) -> DataFrame:
@@ -551,21 +552,21 @@ def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = job_dir(spark, "customer-replay", data_dir)
+    state = job_dir(spark, "customer-replay", data_dir, ("invoice_lines",))
     return histories.replay_customer_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
 def replay_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = job_dir(spark, "product-replay", data_dir)
+    state = job_dir(spark, "product-replay", data_dir, ("invoice_lines",))
     return histories.replay_product_history(spark, mart_pipeline(spark, data_dir).clean_lines, state)
 
 
 # Streams over arriving batches
 
 
-def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str):
+def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str, fixed_inputs: tuple[str, ...] = ()):
     apply_job_settings(spark)
-    state = job_dir(spark, name, data_dir)
+    state = job_dir(spark, name, data_dir, fixed_inputs)
     source = files.stream_source(spark, files.table_path(data_dir, "invoice_arrivals"))
     streams.ArrivalStream(spark, source, state, maintainers).run()
     return state
@@ -573,7 +574,7 @@ def _run_stream(spark: SparkSession, data_dir: str, maintainers, name: str):
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     maintainer = streams.DailyRevenueMaintainer(mart_pipeline(spark, data_dir).catalog)
-    state = _run_stream(spark, data_dir, [maintainer], "stream-daily")
+    state = _run_stream(spark, data_dir, [maintainer], "stream-daily", ("invoice_lines",))
     return maintainer.result(spark, state)
 
 
@@ -585,7 +586,7 @@ def streaming_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     maintainer = streams.NewCustomersMaintainer(mart_pipeline(spark, data_dir).raw_lines)
-    state = _run_stream(spark, data_dir, [maintainer], "stream-customers")
+    state = _run_stream(spark, data_dir, [maintainer], "stream-customers", ("invoice_lines",))
     return maintainer.result(spark, state)
 
 
@@ -602,5 +603,5 @@ def continuous_marts_from_arrivals(spark: SparkSession, data_dir: str) -> DataFr
     """Stream the arrivals and keep the stored marts current; returns the stored row counts."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
     maintainer = ContinuousMartsMaintainer(p.raw_lines, p.regions)
-    state = _run_stream(spark, data_dir, [maintainer], "stream-marts")
+    state = _run_stream(spark, data_dir, [maintainer], "stream-marts", ("invoice_lines", "country_regions"))
     return maintainer.result(spark, state)

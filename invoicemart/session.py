@@ -7,6 +7,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC dates and adaptive execution (runtime re-planning,
 # partition coalescing, skew-join splitting).
@@ -69,7 +70,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/invoicemart/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The lasting folder of ``job`` for the inputs in ``data_dir``; a later run finds it again."""
-    place = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A fingerprint of the files under ``paths`` by name, size and time of change; none is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "-".join(map(str, found))
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str, fixed_inputs: tuple[str, ...] = ()) -> str:
+    """The lasting folder of ``job`` for the inputs in ``data_dir``; a later run finds it again.
+
+    What a job keeps may rest on tables that it takes as fixed. With these in
+    ``fixed_inputs``, new data in one of them leads to a new folder and a fresh start.
+    """
+    source = data_dir.rstrip("/")
+    if fixed_inputs:
+        source += input_version(spark, [f"{source}/{table}.parquet" for table in fixed_inputs])
+    place = hashlib.md5(source.encode()).hexdigest()[:12]
     return f"{state_root(spark)}/invoicemart/{job}/{place}"
