@@ -113,8 +113,10 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month of its invoices and return the stored rows."""
-    fact = mart_pipeline(spark, data_dir).fact
-    path = job_dir(spark, "order-fact", data_dir)
+    p = mart_pipeline(spark, data_dir)
+    place = job_dir(spark, "order-fact", data_dir)
+    p.store("orders", f"{place}/orders")
+    fact, path = p.fact, f"{place}/fact"
     incremental.write_fact(fact, path)
     return incremental.read_fact(spark, path, fact.schema).select(*fact.columns)
 
@@ -469,10 +471,8 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests. The relations that others are built from are stored once for all tests."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
     place = job_dir(spark, "data-tests", data_dir)
-    for name in ("clean_lines", "catalog", "items", "fact"):
-        relation = getattr(p, name)
-        files.write_table(relation, f"{place}/{name}")
-        setattr(p, name, spark.read.schema(relation.schema).parquet(f"{place}/{name}"))
+    for name in ("clean_lines", "catalog", "items", "orders", "fact"):
+        p.store(name, f"{place}/{name}")
     relations = {
         "clean_invoice_lines": p.clean_lines,
         "product_catalog": p.catalog,

@@ -1,8 +1,8 @@
 """The mart pipeline: raw lines and lookup in, every cleaned, intermediate and mart relation out.
 
 ``MartPipeline`` wires the operators together lazily; each relation is built on first use
-and shared by the relations built from it. Nothing is cached: the stored-mart job
-(``refresh_marts``) writes the fact once and builds the roll-ups from the stored copy.
+and shared by the relations built from it. Nothing is cached: jobs that need a relation
+several times store it first (``store``), as the stored-mart job does with orders and fact.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicemart.operators import cleaning, enrichment, finance, star
+from invoicemart.sources.files import write_table
 
 
 class MartPipeline:
@@ -68,9 +69,13 @@ class MartPipeline:
     def activity(self) -> DataFrame:
         return enrichment.product_activity(self.catalog, self.sales_history, self.active_days)
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        return enrichment.invoice_orders(self.items)
+
     @cached_property
     def sequence(self) -> DataFrame:
-        return enrichment.invoice_sequence(self.items)
+        return enrichment.invoice_sequence(self.orders)
 
     @cached_property
     def customer_dim(self) -> DataFrame:
@@ -86,7 +91,7 @@ class MartPipeline:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.order_fact(self.items, self.sequence)
+        return star.order_fact(self.items, self.orders, self.sequence)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -96,6 +101,12 @@ class MartPipeline:
     def monthly(self) -> DataFrame:
         return finance.monthly_country_revenue(self.fact, self.regions)
 
+    def store(self, name: str, path: str) -> None:
+        """Store a relation that others are built from; those not yet built read the stored rows."""
+        relation = getattr(self, name)
+        write_table(relation, path)
+        setattr(self, name, self.spark.read.schema(relation.schema).parquet(path))
+
     # Relations exposed to SQL users under their conventional names.
     VIEW_NAMES = {
         "clean_lines": "stg_orders",
