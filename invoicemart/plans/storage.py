@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from invoicemart.sources.files import write_table
 
 KEY_BUCKET = "key_bucket"
+UPDATES = "_updates"  # within a table's folder; readers pass over names that begin so
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -87,6 +89,22 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> Non
     write_table(df.withColumn(KEY_BUCKET, key_bucket(key, buckets)), path, partition_by=[KEY_BUCKET])
 
 
+def _replace_buckets(spark: SparkSession, path: str, update: str) -> None:
+    """Put the whole buckets stored in ``update`` in the place of those in ``path``, and record that."""
+    write_table(spark.read.parquet(update), path, partition_by=[KEY_BUCKET], only_present_partitions=True)
+    fs, marker = _fs_path(spark, f"{update}.applied")
+    fs.create(marker, True).close()
+
+
+def finish_updates(spark: SparkSession, path: str) -> None:
+    """Repeat an upsert that stopped while it replaced buckets, so that none of them stays lost."""
+    found = list_children(spark, f"{path}/{UPDATES}")
+    for name in found:
+        update = f"{path}/{UPDATES}/{name}"
+        if f"{name}.applied" not in found and is_complete(spark, update):
+            _replace_buckets(spark, path, update)
+
+
 def upsert_by_key(
     spark: SparkSession, updates: DataFrame, path: str, key: str, schema: T.StructType, buckets: int = 64
 ) -> int:
@@ -96,7 +114,12 @@ def upsert_by_key(
     only the buckets holding the remaining keys are rewritten, each as its stored rows
     minus the updated keys plus the updated rows. Returns the number of changed rows;
     with none, nothing is written, so a rerun with the same updates is a no-op.
+
+    The new buckets are first stored whole beside the table's own files. Replacing a bucket
+    deletes the old one before the new one is moved in; if a run stops between the two, the
+    next upsert of the table puts the stored buckets in place before it does anything else.
     """
+    finish_updates(spark, path)
     stored = read_stored(spark, path, T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())]))
     cols = schema.fieldNames()
     same = None
@@ -114,5 +137,10 @@ def upsert_by_key(
         .join(changed.select(F.col(key).alias("__changed_key")), F.col(key).eqNullSafe(F.col("__changed_key")), "left_anti")
         .select(*cols, KEY_BUCKET)
     )
-    write_table(kept.unionByName(changed.select(*cols, KEY_BUCKET)), path, partition_by=[KEY_BUCKET], only_present_partitions=True)
+    update = f"{path}/{UPDATES}/{uuid.uuid4().hex}"
+    write_table(kept.unionByName(changed.select(*cols, KEY_BUCKET)), update)
+    _replace_buckets(spark, path, update)
+    for done in (update, f"{update}.applied"):  # in this order: a half deleted update must not be repeated
+        fs, p = _fs_path(spark, done)
+        fs.delete(p, True)
     return count
