@@ -36,6 +36,7 @@ from invoicemart.session import apply_job_settings, job_dir
 from invoicemart.sources import files
 from invoicemart.streaming import arrivals as streams
 from invoicemart.streaming.marts import ContinuousMartsMaintainer
+from invoicemart.streaming.reversals import CancellationMatchStream
 from invoicemart.streaming.settled import SettledInvoiceStream
 
 # The time of a month-end close before any delivery has come: no month has closed.
@@ -599,6 +600,16 @@ def settled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.result()
 
 
+def live_cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrivals and return each arriving cancelled line with the day of the sale it takes back."""
+    known_lines = mart_pipeline(spark, data_dir).clean_lines
+    source = files.stream_source(spark, files.table_path(data_dir, "invoice_arrivals"))
+    state = job_dir(spark, "cancellation-matches", data_dir, ("invoice_lines",))
+    stream = CancellationMatchStream(spark, source, state, known_lines)
+    stream.run()
+    return stream.result()
+
+
 def continuous_marts_from_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the arrivals and keep the stored marts current; returns the stored row counts."""
     p = mart_pipeline(spark, data_dir, with_regions=True)
