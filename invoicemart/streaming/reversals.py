@@ -21,8 +21,13 @@ DELIVERIES = "batch_id bigint, received_at timestamp, sale_batch_id bigint, sale
 OF_SALE = ["sale_batch_id", "sale_received_at"]
 MATCH = f"{LINE}, sold_on date, {DELIVERIES}"
 # Open sales are many and wait for weeks: they are kept on disk, not in the executors' heap.
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Each partition has several stores; none of them may reserve disk that it does not fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sales_by_key(lines: DataFrame) -> DataFrame:
@@ -44,12 +49,17 @@ def sales_by_key(lines: DataFrame) -> DataFrame:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in ON_DISK}
     try:
+        for name, value in ON_DISK.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class CancellationMatchStream:
