@@ -7,13 +7,13 @@ how reliable each classifier is, wins. A text between two codewords is flagged a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 CODE_BITS = 31
 # Below this lead over the second language a prediction counts as ambiguous.
 CLEAR_LEAD = 0.2
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def codewords(languages: int, bits: int = CODE_BITS) -> np.ndarray:
