@@ -5,13 +5,15 @@ over windows of neighbouring lines: the sum surges where the article begins and
 where it ends, and the lines between are the main text. Elements that never hold article
 text (menus, forms, scripts and so on) leave no line, and links do not count as text.
 Where a page marks articles, their lines are kept however short they are; lines elsewhere
-are kept where they are dense, since the marks may be on teasers beside the story.
+are kept where they are dense and hold more text than the marked ones, since the marks may
+be on teasers beside the story.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +43,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NEVER_ARTICLE = frozenset("nav footer aside form head button select dialog menu audio video canvas".split())
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2"))
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Words in an element's class, id or role that mark it as something beside the article.
 BESIDE_ARTICLE = frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside "
@@ -50,10 +53,22 @@ BESIDE_ARTICLE = frozenset(
     "pagination pager complementary contentinfo".split()
 )
 LAYOUT_WORDS = frozenset("with has no without".split())
+# Those of them that names of an article's own parts may hold as well.
+AMBIGUOUS = frozenset("alert form header menu notice notices search share social".split())
+# Words that say nothing about what an element holds when they stand beside those above.
+NEUTRAL_WORDS = frozenset(
+    "area bar bars block body box button buttons card container content group icons info inner item items left "
+    "links list main media message outer page panel right row section site text this tools top bottom unit user wrap wrapper".split()
+)
+
 
+def _beside_article(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's attributes say that it is hidden or not part of the article.
 
-def _beside_article(tag: str, attributes: str) -> bool:
-    """Whether an element's attributes say that it is hidden or not part of the article."""
+    Outside a marked article one telling word in a name is enough, unless it is the header
+    of an article. Within one, an ambiguous word is enough only if the name says nothing else:
+    "share-buttons" is beside the text, "share-price" and "chart-header" belong to it.
+    """
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -63,12 +78,52 @@ def _beside_article(tag: str, attributes: str) -> bool:
                 return True
             continue
         for word in value.split():
-            parts = set(re.split(r"[^a-z]+", word))
-            if parts & BESIDE_ARTICLE and not parts & LAYOUT_WORDS and tag not in ("html", "body", "main"):
+            parts = set(re.findall(r"[a-z]+", word))
+            telling = parts & BESIDE_ARTICLE
+            if parts & ARTICLE_WORDS:
+                telling.discard("header")
+            elif in_article and parts - BESIDE_ARTICLE - NEUTRAL_WORDS:
+                telling -= AMBIGUOUS
+            if telling and not parts & LAYOUT_WORDS and tag not in ("html", "body", "main"):
                 return True
     return False
 
 
+class OpenElements:
+    """The open elements of a page, innermost last; no question or change searches through them."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, bool]] = []  # tags, and whether they are beside the article
+        self.blocks: list[int] = []  # where in the stack the elements are that are not inline
+        self.count: Counter[str] = Counter()
+
+    def any_of(self, tags: frozenset[str]) -> bool:
+        return any(self.count[tag] for tag in tags)
+
+    def beside_article(self) -> bool:
+        return bool(self.stack) and self.stack[-1][1]
+
+    def open(self, tag: str, beside: bool) -> None:
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, beside))
+        self.count[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost open ``tag`` and all in it."""
+        ended = None if self.count[tag] else tag
+        while ended != tag:
+            ended, _ = self.stack.pop()
+            self.count[ended] -= 1
+        while self.blocks and self.blocks[-1] >= len(self.stack):
+            self.blocks.pop()
+
+    def close_block(self, tag: str) -> None:
+        """End the innermost element that is not inline, if it is a ``tag``."""
+        if self.blocks and self.stack[self.blocks[-1]][0] == tag:
+            self.close(tag)
+
+
 def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], np.ndarray]:
     """The page's blocks as lines of text, their lengths, the headings, and which lines are marked as article.
 
@@ -78,7 +133,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], np.ndarray]:
     text: list[str] = []
     linked = 0
     headings: set[int] = set()
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are beside the article
+    elements = OpenElements()
 
     def end_line() -> None:
         nonlocal linked
@@ -86,29 +141,20 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], np.ndarray]:
             line = " ".join(html.unescape("".join(text)).split())
             if line:
                 lines.append(line)
-                marked.append(any(tag in ARTICLE for tag, _ in stack))
+                marked.append(elements.any_of(ARTICLE))
                 lengths.append(len(line) if marked[-1] else max(0, len(line) - linked))
-                if any(tag in HEADINGS for tag, _ in stack):
+                if elements.any_of(HEADINGS):
                     headings.add(len(lines) - 1)
             text.clear()
         linked = 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][1]):
+        if piece and not elements.beside_article():
             text.append(piece)
-            if any(tag == "a" for tag, _ in stack):
+            if elements.count["a"]:
                 linked += len(piece.strip())
 
-    def close(tag: str, within: frozenset[str] | None = None) -> None:
-        """End the innermost open ``tag`` and all in it; ``within`` elements hide outer ones."""
-        for at in range(len(stack) - 1, -1, -1):
-            if stack[at][0] == tag:
-                del stack[at:]
-                return
-            if within is not None and stack[at][0] not in within:
-                return
-
     at = 0
     for found in MARKUP.finditer(page):
         add(page[at : found.start()])
@@ -122,16 +168,15 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, set[int], np.ndarray]:
         else:
             end_line()
         if found["close"]:
-            close(tag)
+            elements.close(tag)
         elif tag not in VOID:
             if tag not in INLINE:
-                close("p", INLINE)  # a block ends an open paragraph
+                elements.close_block("p")  # a block ends an open paragraph
                 if tag in ("li", "td", "tr", "dd", "dt", "option"):
-                    close(tag, INLINE)
-            outside = bool(stack and stack[-1][1]) or tag in NEVER_ARTICLE
-            if tag == "header":
-                outside |= not any(name in ARTICLE for name, _ in stack)
-            stack.append((tag, outside or _beside_article(tag, found["attributes"] or "")))
+                    elements.close_block(tag)
+            in_article = elements.any_of(ARTICLE)
+            beside = elements.beside_article() or tag in NEVER_ARTICLE or tag == "header" and not in_article
+            elements.open(tag, beside or _beside_article(tag, found["attributes"] or "", in_article))
     add(page[at:])
     end_line()
     return lines, np.array(lengths, np.int64), headings, np.array(marked, bool)
@@ -171,9 +216,10 @@ def main_text(page: str | None) -> str:
         return ""
     # A page without marks and without dense text still has its densest lines.
     dense_chars = DENSE_CHARS if marked.any() else max(0, min(DENSE_CHARS, window_sums(lengths).max() - 1))
-    span = np.zeros(len(lines), bool)
-    for side, enough in (marked, 0), (~marked, dense_chars):
-        span |= side & article_span(np.where(side, lengths, 0), {i for i in headings if side[i]}, enough)
+    span = marked & article_span(np.where(marked, lengths, 0), headings & set(np.flatnonzero(marked)), 0)
+    others = ~marked & article_span(np.where(marked, 0, lengths), headings - set(np.flatnonzero(marked)), dense_chars)
+    if lengths[others].sum() > lengths[span].sum():  # else it is a box of text beside the article
+        span |= others
     return "\n".join(line for line, keep in zip(lines, span) if keep)
 
 

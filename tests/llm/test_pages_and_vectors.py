@@ -1,5 +1,7 @@
 """Main text of made-up pages, and vector search against brute force."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def test_linked_lines_within_the_text_stay():
     assert html_text.main_text(page) == f"Title\n{LONG}\nSource\n{LONG}"
 
 
+def test_ambiguous_names_within_an_article_do_not_exclude_text():
+    page = f"""<article><div class="article-header"><h1>Title</h1></div><p>{LONG}</p><p class="share-price">Up 3 %.</p>
+    <div class="share-buttons">Share</div><div class="article-sidebar">More</div><p class="ad-300x250">Buy</p>
+    <div class="reader-comments">{LONG}</div><p>End.</p></article>"""
+    assert html_text.main_text(page) == f"Title\n{LONG}\nUp 3 %.\nEnd."
+    assert html_text.main_text(f'<div class="post-header"><h1>Title</h1></div><p>{LONG}</p>') == f"Title\n{LONG}"
+
+
+def test_box_of_text_beside_a_longer_article_is_left_out():
+    assert html_text.main_text(f"<article><p>{LONG}<p>{LONG}</article><div class=x>{LONG}</div>") == f"{LONG}\n{LONG}"
+
+
+def test_time_does_not_grow_with_nesting():
+    depth = 100_000
+    for opened, closed in (("<div>", "</div>"), ("<b>", "</i>"), ("<p><b>", "<br>"), ("<ul><li><b>", "</p>")):
+        start = time.perf_counter()
+        assert html_text.main_text(opened * depth + "text" + closed * depth) == "text"
+        assert time.perf_counter() - start < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<p>", "plain", "<p>a<b", "<!-- x", "<script>x", "a < b & c &lt; d", "<nav>menu</nav>"]
     assert [html_text.main_text(p) for p in pages] == ["", "", "", "", "plain", "a", "", "", "a < b & c < d", ""]
