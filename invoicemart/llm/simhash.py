@@ -71,7 +71,8 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
         for bit in range(32)
     ]
     index = distinct.select("fingerprint", F.explode(F.array(*signatures)).alias("signature"))
-    a, b = index.alias("a"), index.alias("b")
+    # Spark takes the index for as small as the fingerprints, which a driver could hold; the index is 64 times as long.
+    a, b = index.alias("a").hint("merge"), index.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     low_differ, high_differ = differ.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(differ, 32)
     # Of the signatures that a pair shares, the first is the one that counts.

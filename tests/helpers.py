@@ -52,3 +52,8 @@ def regions(spark, rows=REGIONS):
 
 def by_key(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
+
+
+def broadcasts(df):
+    """How many tables the plan of ``df`` sends whole to every executor."""
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
