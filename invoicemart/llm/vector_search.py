@@ -157,8 +157,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         if best:
             yield report(best)
 
+    # Merged by part: Spark takes the queries for as small as they are before each part gets a copy, and would broadcast them all.
     found = (
-        asked.join(candidates.drop("digests"), ["size", "part"])
+        asked.hint("merge").join(candidates.drop("digests"), ["size", "part"])
         .withColumnRenamed("size", "size_")
         .mapInPandas(search, "query_id bigint, digest bigint, vec_id bigint, score bigint")
     )

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from invoicemart.llm import html_text, vector_search
+from tests.helpers import broadcasts
 
 LONG = "This paragraph of the article is long enough to count as dense text of a page, as articles are."
 
@@ -127,3 +128,11 @@ def test_products_too_large_for_doubles_stay_exact():
     a = np.array([[2.0**30 + 1, 1.0]])
     assert vector_search.inner_products(a, a)[0, 0] == (2**30 + 1) ** 2 + 1
     assert vector_search.inner_products(a * 2.0**40, a)[0, 0] == np.iinfo(np.int64).max
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    """There is one for each part of the candidates, however few the queries seem to be."""
+    vectors = spark.range(20).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double")).alias("embedding"))
+    found = vector_search.top_matches(vectors, vectors.where("vec_id < 2"), 1)
+    assert broadcasts(found) == 0
+    assert {tuple(row) for row in found.collect()} == {(0, 1, 1, 0), (1, 1, 19, 19 * 256 * 256)}
