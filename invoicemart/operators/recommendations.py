@@ -70,6 +70,8 @@ def product_recommendations(purchases: DataFrame, customers: DataFrame, products
     times products.
     """
     places = customers.select("customer_id", "group", F.explode(F.sequence(F.lit(1), F.col("bought") + k)).alias("place"))
-    new = places.join(products, ["group", "place"]).join(purchases, ["customer_id", "stock_code"], "left_anti")
+    # Spark takes the places for as few as the customers, and would broadcast them.
+    listed = places.hint("merge").join(products, ["group", "place"])
+    new = listed.hint("merge").join(purchases, ["customer_id", "stock_code"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place")).cast("long")
     return new.withColumn("rank", rank).filter(F.col("rank") <= k).select("customer_id", "rank", "stock_code", "score")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from invoicemart.operators import recommendations
 from invoicemart.plans.marts import MartPipeline
-from tests.helpers import raw_lines
+from tests.helpers import broadcasts, raw_lines
 
 TOOLS, TOYS = [f"1{n}" for n in range(8)], [f"2{n}" for n in range(8)]
 
@@ -56,3 +56,13 @@ def test_only_known_live_purchases_up_to_the_cutoff_count(spark):
     )
     known = MartPipeline(spark, recommendations.lines_until(lines, dt.date(2010, 1, 31)))
     assert [tuple(row) for row in recommendations.purchased_products(known.items).collect()] == [("a", "10001")]
+
+
+def test_places_of_the_lists_are_not_broadcast(spark):
+    """There are as many as purchases, however few the customers seem to be."""
+    purchases = spark.range(3).selectExpr("'a' AS customer_id", "string(id) AS stock_code")
+    customers = spark.range(1).selectExpr("'a' AS customer_id", "3 AS bought", "0 AS `group`")
+    products = spark.range(9).selectExpr("0 AS `group`", "int(id + 1) AS place", "string(id) AS stock_code", "1 / (id + 1) AS score")
+    found = recommendations.product_recommendations(purchases, customers, products, 2)
+    assert broadcasts(found) == 0
+    assert [(row["rank"], row.stock_code) for row in found.collect()] == [(1, "3"), (2, "4")]
