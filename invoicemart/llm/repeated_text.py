@@ -38,7 +38,7 @@ POSITION = np.uint64((1 << 20) - 1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SEGMENTS_TOGETHER = 20_000  # of one anchor; more are dealt out by the windows' text
 WINDOWS_TOGETHER = 250_000
-SEGMENTS_AT_ONCE = 2000
+SEGMENTS_AT_ONCE = 1000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -111,10 +111,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """Windows of some segments, sorted by the hashes of their four symbols of 50 bytes."""
+    """Windows of some segments, sorted by the hashes of their four symbols of 50 bytes.
 
-    def __init__(self, segment: np.ndarray, offset: np.ndarray, symbols: np.ndarray):
-        self.segment, self.offset, self.symbols = segment, offset, symbols
+    ``place`` is a window's segment * 1024 + its offset there.
+    """
+
+    def __init__(self, place: np.ndarray, symbols: np.ndarray):
+        self.place, self.symbols = place, symbols
 
     @classmethod
     def of_segments(cls, first: int, data: list[bytes], windows: np.ndarray, part: np.ndarray, parts: np.ndarray) -> Shard:
@@ -125,9 +128,12 @@ class Shard:
         grams = gram_hashes(text)
         blocks = _mix(grams[: GRAM - SYMBOL] * np.uint64(5) + grams[SYMBOL - GRAM :])
         at = begins[segment] + offset
-        symbols = np.stack([blocks[at + i] for i in range(0, WINDOW, SYMBOL)])
-        own = symbols[0] % parts[segment].astype(np.uint64) == part[segment].astype(np.uint64)
-        return merge([cls(segment[own] + first, offset[own], symbols[:, own])])
+        own = blocks[at] % parts[segment].astype(np.uint64) == part[segment].astype(np.uint64)
+        at, place = at[own], (segment[own] + first) * 1024 + offset[own]
+        return merge([cls(place, np.stack([blocks[at + i] for i in range(0, WINDOW, SYMBOL)]))])
+
+    def between(self, begin: int, end: int) -> Shard:
+        return Shard(self.place[begin:end], self.symbols[:, begin:end])
 
 
 def merge(shards: list[Shard]) -> Shard:
@@ -136,24 +142,34 @@ def merge(shards: list[Shard]) -> Shard:
     Each round brings the windows in the order of one more symbol, from the last to the
     first, keeping that of the round before among equals.
     """
-    segment, offset = (np.concatenate([getattr(s, name) for s in shards]) for name in ("segment", "offset"))
+    place = np.concatenate([s.place for s in shards])
     symbols = np.concatenate([s.symbols for s in shards], axis=1)
-    order = np.arange(len(segment))
+    order = np.arange(len(place))
     for symbol in symbols[::-1]:
         order = order[np.argsort(symbol[order], kind="stable")]
-    return Shard(segment[order], offset[order], symbols[:, order])
+    return Shard(place[order], symbols[:, order])
 
 
-def repeated_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Segment and offset of the windows whose whole text a neighbour in the order shares."""
-    same = (shard.symbols[:, 1:] == shard.symbols[:, :-1]).all(axis=0)
-    repeated = np.append(same, False) | np.append(False, same)[: len(shard.segment)]
-    return shard.segment[repeated], shard.offset[repeated]
+def repeated_windows(shards: list[Shard]) -> np.ndarray:
+    """Places of the windows whose whole text occurs at another place of ``shards``.
 
-
-def _runs(segment: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    Equal windows are neighbours once the shards are merged. As these are sorted, they are
+    merged one range of first symbols after the other, so that memory holds few windows twice.
+    """
+    ranges = sum(len(s.place) for s in shards) // WINDOWS_TOGETHER + 1
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    cuts = [[0, *np.searchsorted(s.symbols[0], limits), len(s.place)] for s in shards]
+    found = []
+    for i in range(ranges):
+        merged = merge([s.between(cut[i], cut[i + 1]) for s, cut in zip(shards, cuts)])
+        same = (merged.symbols[:, 1:] == merged.symbols[:, :-1]).all(axis=0)
+        found.append(merged.place[(np.append(same, False) | np.append(False, same))[: len(merged.place)]])
+    return np.concatenate(found)
+
+
+def _runs(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment, first and end of each run of neighbouring offsets."""
-    place = np.sort(segment * 1024 + offset)
+    place = np.sort(place)
     begins = np.concatenate([[True], np.diff(place) > 1])[: len(place)]
     ends = np.append(begins[1:], True)[: len(place)]
     return place[begins] // 1024, place[begins] % 1024, place[ends] % 1024 + 1
@@ -176,7 +192,7 @@ def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def report() -> pa.RecordBatch:
         anchor, content = np.concatenate(keys, axis=1)
-        segment, first, end = _runs(*repeated_windows(merge(shards)))
+        segment, first, end = _runs(repeated_windows(shards))
         shards.clear()
         keys.clear()
         columns = [anchor[segment], content[segment], first, end]
@@ -192,7 +208,7 @@ def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         before, complete = group[-1:], changes[-1] if len(changes) else 0
         add(columns, data, slice(0, complete))
         # Everything up to the last change of anchor is complete and can be forgotten.
-        if len(changes) and sum(len(s.segment) for s in shards) > WINDOWS_TOGETHER:
+        if len(changes) and sum(len(s.place) for s in shards) > WINDOWS_TOGETHER:
             yield report()
         add(columns, data, slice(complete, None))
     if keys:
