@@ -52,3 +52,9 @@ def test_top_customers_ranks_within_tasks_first(spark):
 def test_top_products_limit_per_month_before_shuffle(spark):
     plan = physical_plan(jobs.top_products_monthly(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_keys_of_the_fact_are_computed_after_its_last_shuffle(spark):
+    """They are long, and would be shuffled with every line."""
+    plan = physical_plan(jobs.mart_pipeline(spark, data_dir("sf0.001")).fact)
+    assert "md5" in plan and "md5" not in plan[plan.index("Exchange") :]
