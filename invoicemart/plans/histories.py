@@ -106,16 +106,8 @@ def replay_customer_history(spark: SparkSession, lines: DataFrame, state_dir: st
 
 def replay_product_history(spark: SparkSession, lines: DataFrame, state_dir: str, **months) -> DataFrame:
     """Product price and name history rebuilt with one snapshot per month over the lines so far."""
-    monthly = (
-        cleaning.catalog_candidates(lines)
-        .filter(F.col("invoice_at").isNotNull())
-        .groupBy("stock_code", month_start(F.col("invoice_at")).alias("month"))
-        .agg(
-            F.max(
-                F.struct("invoice_at", "invoice_id", "unit_price", "product_description", "stock_code_type")
-            ).alias("latest")
-        )
-    )
+    dated = lines.filter(F.col("invoice_at").isNotNull()).withColumn("month", month_start(F.col("invoice_at")))
+    monthly = cleaning.latest_entries(dated, "stock_code", "month")
     return replay(
         spark,
         monthly,

@@ -58,3 +58,8 @@ def test_keys_of_the_fact_are_computed_after_its_last_shuffle(spark):
     """They are long, and would be shuffled with every line."""
     plan = physical_plan(jobs.mart_pipeline(spark, data_dir("sf0.001")).fact)
     assert "md5" in plan and "md5" not in plan[plan.index("Exchange") :]
+
+
+def test_lines_are_not_moved_to_leave_out_uncatalogued_products(spark):
+    plan = physical_plan(jobs.mart_pipeline(spark, data_dir("sf0.001")).product_lines)
+    assert "Exchange" not in plan and "Join" not in plan
