@@ -63,3 +63,8 @@ def test_keys_of_the_fact_are_computed_after_its_last_shuffle(spark):
 def test_lines_are_not_moved_to_leave_out_uncatalogued_products(spark):
     plan = physical_plan(jobs.mart_pipeline(spark, data_dir("sf0.001")).product_lines)
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_prices_at_sale_join_the_lines_once(spark):
+    plan = physical_plan(jobs.product_price_at_sale(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Join \[", plan)) == 1
