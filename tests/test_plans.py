@@ -68,3 +68,10 @@ def test_lines_are_not_moved_to_leave_out_uncatalogued_products(spark):
 def test_prices_at_sale_join_the_lines_once(spark):
     plan = physical_plan(jobs.product_price_at_sale(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Join \[", plan)) == 1
+
+
+def test_jobs_read_files_in_small_parts(spark):
+    """Lines take far more room in a sort than in a file."""
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    jobs.mart_pipeline(spark, data_dir("sf0.001"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
