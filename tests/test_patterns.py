@@ -36,6 +36,15 @@ def test_similar_names_equal_all_comparisons(spark):
     assert len(found) == len(expected) > 20 and set(found) == expected
 
 
+def test_names_that_share_only_a_word_are_not_compared(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    catalog = [(f"{n:02}", f"velvet {a * 3}{b * 3}{a}{b}") for n, (a, b) in enumerate(zip(letters, letters[1:]))]
+    catalog += [("A", "velvet cushion cover red"), ("B", "velvet cushion covers red")]
+    products = names.comparable_products(spark.createDataFrame(catalog, "stock_code string, product_description string"))
+    near = names._near_names(names._name_parts(products), Decimal("0.7"))
+    assert [tuple(row) for row in near.collect()] == [("velvet cushion cover red", "velvet cushion covers red")]
+
+
 def cost(values, edges):
     charge = 2 * np.var(values) * np.log(len(values))
     return sum(np.var(values[a:b]) * (b - a) for a, b in zip(edges, edges[1:])) + charge * (len(edges) - 2)
