@@ -11,6 +11,7 @@ from invoicemart.plans import incremental, storage
 from invoicemart.plans.marts import MartPipeline
 from invoicemart.sources import files
 from tests.compare import data_dir
+from tests.helpers import GOLDEN_LINES, broadcasts, raw_lines, regions as golden_regions
 
 
 def rows_of(df):
@@ -80,6 +81,19 @@ def test_refresh_touches_only_arrival_months(spark, scratch):
     assert first == again
 
 
+def test_rows_of_refreshed_months_are_found_without_moving_the_fact(spark, scratch):
+    lines = raw_lines(spark, GOLDEN_LINES)
+    accepted = raw_lines(spark, GOLDEN_LINES[:1])  # a late line of January 2010
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)  # as for months from a delivery too large to be sent whole
+    try:
+        refreshed = incremental.refresh_fact_months(spark, lines, accepted, golden_regions(spark), f"{scratch}/fact")
+        assert broadcasts(refreshed) == 1
+        assert {row.invoice_at.month for row in refreshed.collect()} == {1} and refreshed.count() == 5
+    finally:
+        spark.conf.unset(threshold)
+
+
 def test_dimension_merge_is_idempotent(spark, scratch):
     path = data_dir("sf0.001")
     lines = files.read_invoice_lines(spark, files.table_path(path, "invoice_lines"))
