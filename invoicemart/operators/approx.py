@@ -2,7 +2,7 @@
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``) with a
 relative rank error of 1/``accuracy``; returned values are always input values.
-Distinct counts use HyperLogLog++ (``approx_count_distinct``). Both are partial
+Distinct counts use HyperLogLog (``approx_count_distinct``, ``hll_sketch_agg``). All are partial
 aggregates, so each task summarises its rows and only summaries are shuffled.
 """
 
@@ -19,6 +19,7 @@ from invoicemart.operators.star import tier_from_thresholds
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+REACH_PRECISION = 14
 
 
 def _quantiles(value: Column, qs: list[float], names: list[str], accuracy: int) -> list[Column]:
@@ -51,13 +52,20 @@ def approx_daily_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
-def approx_product_reach(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers and exact sale lines per month and product."""
+def approx_product_reach(fact: DataFrame, precision: int = REACH_PRECISION) -> DataFrame:
+    """Estimated distinct buying customers and exact sale lines per month and product.
+
+    There are very many such groups, most with few customers. So the sketches are of a kind
+    that grows with what it has seen, up to 2^``precision`` registers, and is not allotted whole.
+    They take hashes, as they would pass over an empty id.
+    """
+    hashed = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    customers = F.hll_sketch_agg(hashed, precision)
     return (
         fact.filter(is_type("sale"))
         .groupBy(month_start(F.col("invoice_at")).alias("month"), "stock_code")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
+            F.hll_sketch_estimate(customers).cast("long").alias("approx_customers"),
             F.count(F.lit(1)).cast("long").alias("sale_lines"),
         )
     )

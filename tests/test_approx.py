@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from invoicemart.operators import approx
 from invoicemart.plans import jobs
 from tests.compare import data_dir
 
@@ -106,6 +107,17 @@ def test_approx_product_reach(spark, folder):
         assert lo <= g["approx_customers"] <= hi and g["sale_lines"] == lines
 
 
+def test_product_reach_keeps_small_sketches_of_few_customers(spark):
+    schema = "invoice_at timestamp_ntz, stock_code string, customer_id string, quantity_type string"
+    at = dt.datetime(2010, 5, 3)
+    # Made-up sales: an empty id is a customer, a missing one is a guest.
+    fact = spark.createDataFrame([(at, "a", c, "sale") for c in ("", "1", "1", None)] + [(at, "b", None, "sale")], schema)
+    reach = approx.approx_product_reach(fact)
+    assert {(r.stock_code, r.approx_customers, r.sale_lines) for r in reach.collect()} == {("a", 2, 4), ("b", 0, 1)}
+    plan = reach._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_top_skus(spark, folder):
     got = {r["stock_code"]: r["est_units"] for r in jobs.approx_top_skus(spark, data_dir(folder)).collect()}
